@@ -23,14 +23,15 @@ def int_or_null(text: Column) -> Column:
     return F.when(text.rlike(_INT_TEXT), F.trim(text)).cast("int")
 
 
-def dedup_abandoned(raw: DataFrame) -> DataFrame:
+def dedup_abandoned(raw: DataFrame, strip: bool = True) -> DataFrame:
     """Keep the first export line per (caller_id, call_time text), by (src_file, row_ord).
 
-    caller_id first loses one trailing '.0'.  NULL keys count as equal.  Each
-    abandon is exported several times; the aggregation combines copies on the
-    map side before the shuffle.
+    caller_id first loses one trailing '.0' (``strip=False`` for lines that
+    were already stripped).  NULL keys count as equal.  Each abandon is
+    exported several times; the aggregation combines copies on the map side
+    before the shuffle.
     """
-    cleaned = raw.withColumn("caller_id", strip_float_residue(F.col("caller_id")))
+    cleaned = raw.withColumn("caller_id", strip_float_residue(F.col("caller_id"))) if strip else raw
     others = [c for c in cleaned.columns if c not in ("caller_id", "call_time")]
     first = cleaned.groupBy("caller_id", "call_time").agg(
         F.min_by(F.struct(*others), F.struct("src_file", "row_ord")).alias("r")
@@ -40,7 +41,12 @@ def dedup_abandoned(raw: DataFrame) -> DataFrame:
 
 def clean_abandoned(raw: DataFrame) -> DataFrame:
     """Deduplicated abandons with parsed time, wait seconds and integer counters."""
-    return dedup_abandoned(raw).select(
+    return typed_abandoned(dedup_abandoned(raw))
+
+
+def typed_abandoned(deduped: DataFrame) -> DataFrame:
+    """Parsed time, wait seconds and integer counters of deduplicated abandon lines."""
+    return deduped.select(
         "src_file", "row_ord",
         parse_call_time(F.col("call_time")).alias("call_start"),
         "caller_id", "queue",

@@ -54,15 +54,14 @@ def _sorted_set(col: str, joiner: str):
     return F.array_join(F.array_sort(F.collect_set(col)), joiner)
 
 
-def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
-    """Roll inbound legs up to calls, the lowest src_file's legs winning per call_id.
+def per_file_calls(legs: DataFrame) -> DataFrame:
+    """Roll inbound legs up per (call_id, src_file).
 
-    Within the winning file: earliest time; first non-NULL from/to number by
-    row_ord; sorted distinct directions, statuses and activities; summed ring
-    and talk seconds; trade if any leg is trade, else retail if any leg is
-    retail, else ``default_type``.
+    Earliest time; first non-NULL from/to number by row_ord; sorted distinct
+    directions, statuses and activities; summed ring and talk seconds; and
+    whether any leg is trade or retail.
     """
-    per_file = legs.groupBy("call_id", "src_file").agg(
+    return legs.groupBy("call_id", "src_file").agg(
         F.min("call_ts").alias("call_start"),
         _first_non_null("from_number").alias("from_number"),
         _first_non_null("to_number").alias("to_number"),
@@ -74,6 +73,14 @@ def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
         F.bool_or(F.col("leg_class") == "retail").alias("any_retail"),
         _sorted_set("activity", ACTIVITY_JOINER).alias("call_activity_details"),
     )
+
+
+def pick_lowest_file(per_file: DataFrame, default_type: str = "retail") -> DataFrame:
+    """Per call_id, the per-file rollup of the lowest src_file, with its customer type.
+
+    Trade if any leg is trade, else retail if any leg is retail, else
+    ``default_type``.
+    """
     fields = [c for c in per_file.columns if c not in ("call_id", "src_file")]
     chosen = per_file.groupBy("call_id").agg(
         F.min_by(F.struct(*fields), F.col("src_file")).alias("c")
@@ -88,6 +95,11 @@ def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
     )
 
 
+def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
+    """Roll inbound legs up to calls, the lowest src_file's legs winning per call_id."""
+    return pick_lowest_file(per_file_calls(legs), default_type)
+
+
 def add_outcomes(calls: DataFrame) -> DataFrame:
     """is_answered: talk > 0; is_abandoned: talk = 0 and ring > 0."""
     return calls.withColumn("is_answered", F.col("talking_total_sec") > 0).withColumn(

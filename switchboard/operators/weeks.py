@@ -104,3 +104,28 @@ def business_period(ts: Column, schedule: dict | None = None) -> Column:
         .when(hr >= closing, F.lit("after"))
         .otherwise(F.lit("during"))
     )
+
+
+def report_periods(calls: DataFrame, scheme: str = "day") -> DataFrame:
+    """Period dimension of the two report weeks: week, dates, This/Last Week name and dd/MM/yyyy label.
+
+    The two rows are derived from the calls' one-row anchor aggregate.
+    """
+    if scheme == "monday":
+        anchor = calls.agg(monday_week_start(F.max("call_start")).alias("w1"))
+        w1_start, w1_end = F.col("w1"), F.date_add("w1", 6)
+    elif scheme == "day":
+        anchor = calls.agg(F.max(F.to_date("call_start")).alias("d"))
+        w1_start, w1_end = F.date_sub("d", 6), F.col("d")
+    else:
+        raise ValueError(f"unknown week scheme {scheme!r}")
+    periods = anchor.select(F.explode(F.array(
+        F.struct(F.lit(1).alias("week"), w1_start.alias("start_date"), w1_end.alias("end_date"),
+                 F.lit("This Week").alias("name")),
+        F.struct(F.lit(2).alias("week"), F.date_sub(w1_start, 7).alias("start_date"),
+                 F.date_sub(w1_end, 7).alias("end_date"), F.lit("Last Week").alias("name")),
+    )).alias("p")).select("p.*")
+    return periods.withColumn(
+        "label",
+        F.concat_ws(" - ", F.date_format("start_date", "dd/MM/yyyy"), F.date_format("end_date", "dd/MM/yyyy")),
+    ).withColumn("week", F.col("week").cast("int"))

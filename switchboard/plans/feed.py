@@ -48,17 +48,12 @@ def load_fixed_width_feed(spark: SparkSession, folder: str, target: str | None =
 def select_feed_attachments(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
     """Unread feed-sender messages' decoded spreadsheet attachments.
 
-    Without a sender, the sender of the most landed messages carrying feed
-    attachments is used.
+    Without a sender, the feed sender is the address (as stored) with the
+    most landed messages carrying a feed attachment; it is found by an
+    aggregate and attached by a one-row broadcast join, never collected.
     """
     messages = Feeds(spark, folder).table(MAIL_MESSAGES)
-    if sender is None:
-        att = messages.select("sender", F.explode("attachments").alias("a")).where(F.col("a.name").endswith(".xlsx"))
-        top = att.groupBy("sender").count().orderBy(F.col("count").desc(), F.col("sender")).limit(1)
-        sender_col = top.select("sender").scalar()
-        return _attachments_of(messages, sender_col)
-    return mail.select_feed_attachments(messages, sender)
-
-
-def _attachments_of(messages: DataFrame, sender_col) -> DataFrame:
-    return mail.select_feed_attachments(messages.where(F.col("sender") == sender_col), None, match_any=True)
+    if sender is not None:
+        return mail.select_feed_attachments(messages, sender)
+    top = mail.main_feed_sender(messages)
+    return mail.select_feed_attachments(messages.join(F.broadcast(top), "sender", "left_semi"), None)

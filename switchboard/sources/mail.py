@@ -16,18 +16,38 @@ FEED_COLUMNS = [name for name, *_ in FIXED_WIDTH_LAYOUT]
 INT_FIELDS = [name for name, _, _, kind in FIXED_WIDTH_LAYOUT if kind == "int"]
 
 
-def select_feed_attachments(messages: DataFrame, sender: str) -> DataFrame:
-    """Unread messages of ``sender``: non-empty .xlsx attachments of the two feeds, decoded."""
-    unread = messages.where((F.col("sender") == sender) & ~F.col("is_read"))
-    att = unread.select("message_id", F.posexplode("attachments").alias("position", "a"))
-    name = F.col("a.name")
+def _feed_label(name: Column) -> Column:
+    """'legs' or 'abandoned' from an attachment name's feed marker (case-sensitive), else NULL."""
     feed = None
     for label, markers in FEED_ATTACHMENT_MARKERS.items():
         cond = None
         for m in markers:
             cond = name.contains(m) if cond is None else (cond | name.contains(m))
         feed = F.when(cond, F.lit(label)) if feed is None else feed.when(cond, F.lit(label))
-    picked = att.where(name.endswith(".xlsx") & (F.length(F.col("a.content_b64")) > 0)).withColumn("feed", feed)
+    return feed
+
+
+def main_feed_sender(messages: DataFrame) -> DataFrame:
+    """One row: the sender with the most messages carrying a feed spreadsheet (ties to the smallest)."""
+    carrying = messages.where(F.exists(
+        F.coalesce(F.col("attachments"), F.array()),
+        lambda a: a["name"].endswith(".xlsx") & _feed_label(a["name"]).isNotNull()))
+    per_sender = carrying.groupBy("sender").agg(F.count(F.lit(1)).alias("n"))
+    return per_sender.agg(F.min_by("sender", F.struct(-F.col("n"), F.col("sender"))).alias("sender"))
+
+
+def select_feed_attachments(messages: DataFrame, sender: str | None) -> DataFrame:
+    """Unread messages (of ``sender`` when given): non-empty .xlsx attachments of the two feeds, decoded.
+
+    ``position`` is the attachment's 0-based place in the message's list.
+    """
+    unread = messages.where(~F.col("is_read"))
+    if sender is not None:
+        unread = unread.where(F.col("sender") == sender)
+    att = unread.select("message_id", F.posexplode("attachments").alias("position", "a"))
+    name = F.col("a.name")
+    picked = att.where(name.endswith(".xlsx") & (F.length(F.col("a.content_b64")) > 0)).withColumn(
+        "feed", _feed_label(name))
     content = F.unbase64(F.col("a.content_b64"))
     return picked.where(F.col("feed").isNotNull()).select(
         "message_id", F.col("position").cast("int").alias("position"), name.alias("name"), "feed",
@@ -64,7 +84,7 @@ def parse_lines(messages: DataFrame) -> DataFrame:
             bad.append((raw != "") & ~raw.rlike(r"^[0-9]+$"))
             cols.append(F.when(raw.rlike(r"^[0-9]+$"), raw).cast("bigint").alias(name))
         elif kind == "date":
-            cols.append(F.when(raw != "", F.try_to_date(raw, F.lit("d/M/yyyy"))).alias(name))
+            cols.append(F.when(raw != "", F.try_to_date(raw, "d/M/yyyy")).alias(name))
         else:
             cols.append(F.when(raw != "", raw).alias(name))
     parsed = lines.select("message_id", "received_at", "line_no", *cols,

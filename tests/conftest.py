@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from switchboard.session import get_session  # noqa: E402
+from switchboard.session import get_session
 
 TABLES = [
     "call_legs", "abandoned_calls", "trade_numbers", "client_accounts", "mail_messages",

@@ -44,11 +44,15 @@ def ended_by_party(activity: Column) -> Column:
 
 
 def terminator_kind(activity: Column) -> Column:
-    """System, Customer, Agent or Unknown, from who ended the call."""
-    party = ended_by_party(activity)
+    """System, Customer, Agent or Unknown, from who ended the call.
+
+    Unknown only when no 'Ended by' party is named at all; a party that is
+    blank after trimming counts as Agent.
+    """
+    party = F.coalesce(trim_space(F.regexp_extract(activity, ENDED_BY_PATTERN, 1)), F.lit(""))
     return (
         F.when(F.coalesce(activity.contains("Ended by Voice Agent"), F.lit(False)), F.lit("System"))
-        .when(party.isNull(), F.lit("Unknown"))
+        .when(~F.coalesce(activity.rlike(ENDED_BY_PATTERN), F.lit(False)), F.lit("Unknown"))
         .when(party.rlike(r"[0-9]") & (F.length(party) > 5), F.lit("Customer"))
         .otherwise(F.lit("Agent"))
     )

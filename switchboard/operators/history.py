@@ -148,21 +148,30 @@ def latest_per_week(history: DataFrame) -> DataFrame:
 def week_over_week(history: DataFrame) -> DataFrame:
     """Percent change of total, retail, trade and abandoned from each stored week to the next.
 
-    The history holds one row per report week, so ordering it per metric
-    is a small window.
+    One row per stored (week_start, week_end) and metric.  previous is the
+    metric of the nearest earlier week_start; when several periods share that
+    start, the one reported last (then the longest) stands for it.  The
+    history holds one row per report week, so the window over week starts is
+    small.
     """
     weekly = latest_per_week(history)
-    long = weekly.select("week_start", F.explode(F.array(
-        F.struct(F.lit("total").alias("metric"), F.col("total_calls").alias("now")),
-        F.struct(F.lit("retail").alias("metric"), F.col("retail_calls").alias("now")),
-        F.struct(F.lit("trade").alias("metric"), F.col("trade_calls").alias("now")),
-        F.struct(F.lit("abandoned").alias("metric"), F.col("abandoned_total").alias("now")),
-    )).alias("m")).select("week_start", "m.metric", "m.now")
+    metrics = {"total": "total_calls", "retail": "retail_calls", "trade": "trade_calls",
+               "abandoned": "abandoned_total"}
+
+    def long(df: DataFrame, value_prefix: str = "") -> DataFrame:
+        return df.select("week_start", F.explode(F.array(*[
+            F.struct(F.lit(name).alias("metric"), F.col(f"{value_prefix}{col}").alias("now"))
+            for name, col in metrics.items()])).alias("m")).select("week_start", "m.metric", "m.now")
+
+    per_start = weekly.groupBy("week_start").agg(
+        F.max_by(F.struct(*metrics.values()), F.struct("report_generated_date", "week_end")).alias("r"))
     w = Window.partitionBy("metric").orderBy("week_start")
-    with_prev = long.withColumn("previous", F.lag("now").over(w))
-    return with_prev.select("week_start", "metric", F.col("now").cast("bigint").alias("now"),
-                            F.col("previous").cast("bigint").alias("previous"),
-                            half_up_change(F.col("now"), F.col("previous")).alias("pct"))
+    prev = (long(per_start, "r.").withColumn("previous", F.lag("now").over(w))
+            .select("week_start", "metric", "previous"))
+    rows = long(weekly).join(prev, ["week_start", "metric"])
+    return rows.select("week_start", "metric", F.col("now").cast("bigint").alias("now"),
+                       F.col("previous").cast("bigint").alias("previous"),
+                       half_up_change(F.col("now"), F.col("previous")).alias("pct"))
 
 
 def previous_report(snapshots: DataFrame, skip: int = 1) -> DataFrame:

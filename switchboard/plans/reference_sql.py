@@ -31,7 +31,7 @@ def cleaned_feeds_sql(as_of: str | None = None, default_type: str = "retail") ->
 
 def reference_sql(name: str, **params) -> str:
     """The full DuckDB query of job ``name``."""
-    body = _text(name)
+    body = _text(name).replace("@FIXED_WIDTH_LINES@", _text("fixed_width_lines").replace("--STANDALONE", ""))
     if body.lstrip().upper().startswith("--STANDALONE"):
         return body
     return cleaned_feeds_sql(params.get("as_of"), params.get("default_type", "retail")) + "\n" + body

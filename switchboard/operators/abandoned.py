@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from switchboard.functions.durations import strict_seconds
 from switchboard.functions.phones import match_key, strip_float_residue
 from switchboard.functions.times import parse_call_time
-from switchboard.operators.weeks import day_week, latest_call_date
+from switchboard.operators.weeks import day_week, latest_call_date, with_anchor
 
 ABANDONED_COLUMNS = [
     "src_file", "row_ord", "call_start", "caller_id", "queue", "wait_sec", "agent_state",
@@ -99,4 +99,4 @@ def build_abandoned(raw_abandoned: DataFrame, calls: DataFrame, as_of=None) -> D
     else:
         anchor = latest_call_date(calls)
     tagged = tag_trade(ab, calls)
-    return tagged.withColumn("week", day_week(F.col("call_start"), anchor)).select(*ABANDONED_COLUMNS)
+    return with_anchor(tagged, anchor, lambda a: day_week(F.col("call_start"), a)).select(*ABANDONED_COLUMNS)

@@ -16,7 +16,7 @@ from switchboard.config import ACTIVITY_JOINER, DIRECTION_JOINER, INBOUND_DIRECT
 from switchboard.functions.durations import strict_seconds
 from switchboard.functions.text import leg_class
 from switchboard.functions.times import day_name, monday_of, parse_call_time
-from switchboard.operators.weeks import day_week, latest_call_date
+from switchboard.operators.weeks import day_week, latest_call_date, with_anchor
 
 CALL_COLUMNS = [
     "call_id", "call_start", "from_number", "to_number", "directions", "statuses",
@@ -132,7 +132,7 @@ def number_day_weeks(calls: DataFrame, as_of=None) -> DataFrame:
         anchor = as_of_col
     else:
         anchor = latest_call_date(calls)
-    return calls.withColumn("week", day_week(F.col("call_start"), anchor))
+    return with_anchor(calls, anchor, lambda a: day_week(F.col("call_start"), a))
 
 
 def build_calls(raw_legs: DataFrame, as_of=None) -> DataFrame:

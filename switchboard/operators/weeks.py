@@ -2,7 +2,10 @@
 
 Anchors (the latest call, its date, the time-span midpoint) are one-value
 aggregates attached as scalar subqueries, so no anchor is ever collected to
-the Python process and no join is needed to attach it.
+the Python process and no join is needed to attach it.  ``with_anchor``
+attaches an anchor as one column before the scheme's expression uses it, so
+the subquery is planned and run once however often the expression refers
+to it.
 """
 
 from __future__ import annotations
@@ -14,6 +17,11 @@ from switchboard.config import OPENING_HOURS
 from switchboard.functions.times import monday_of
 
 
+def with_anchor(df: DataFrame, anchor: Column, scheme, name: str = "week") -> DataFrame:
+    """Add ``name`` = ``scheme(anchor)``, with the anchor evaluated once as a column."""
+    return df.withColumn("_anchor", anchor).withColumn(name, scheme(F.col("_anchor"))).drop("_anchor")
+
+
 def latest_call_date(calls: DataFrame) -> Column:
     """Date of the latest call_start over all calls, as a scalar subquery."""
     return calls.select(F.max(F.to_date("call_start"))).scalar()

@@ -16,21 +16,17 @@ def build_calls(spark: SparkSession, folder: str) -> DataFrame:
     Weeks move with the latest call, so the table is stored without them and
     numbered when read.
     """
-    from switchboard.operators.calls import CALL_COLUMNS, number_day_weeks
+    from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
 
-    feeds = Feeds(spark, folder)
     target = work_path(spark, "calls")
-    feeds.unweeked_calls.write.mode("overwrite").partitionBy("week_start").parquet(target)
+    calls_without_weeks(Feeds(spark, folder).raw_legs).write.mode("overwrite").partitionBy("week_start").parquet(target)
     stored = spark.read.parquet(target)
     return number_day_weeks(stored).select(*CALL_COLUMNS)
 
 
 def build_abandoned(spark: SparkSession, folder: str) -> DataFrame:
     """Persist the cleaned, deduplicated and tagged abandoned table and return it."""
-    feeds = Feeds(spark, folder)
-    target = work_path(spark, "abandoned")
-    feeds.abandoned.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return Feeds(spark, folder).abandoned
 
 
 def weekly_volumes(spark: SparkSession, folder: str) -> DataFrame:

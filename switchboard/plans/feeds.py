@@ -1,9 +1,12 @@
 """The cleaned feeds of one folder, built once per job.
 
 Every report job starts from the same two derived tables, the cleaned calls
-and the cleaned abandons.  ``Feeds`` builds each of them once, so a job that
-uses the calls several times (anchor, trade keys, counts) holds one plan
-subtree that Spark computes once and reuses.
+and the cleaned abandons.  ``Feeds`` builds each of them once per job and
+writes it to a new folder below the shared checkpoint folder, then reads it
+back: the leg rollup and the abandon deduplication run once however many
+times the job's plan refers to the calls (anchors, trade keys, counts), the
+lineage is cut, and a lost executor recomputes from stored files.  Week
+numbers move with the latest call, so they are attached when read.
 """
 
 from __future__ import annotations
@@ -13,10 +16,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from switchboard.operators.abandoned import build_abandoned
-from switchboard.operators.calls import build_calls, calls_without_weeks
+from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
+from switchboard.session import work_path
 from switchboard.sources.tables import RAW_ABANDONED, RAW_LEGS, read_table
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared checkpoint folder and read it back."""
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Feeds:
     """Raw and cleaned feeds of one folder of stored tables."""
 
@@ -38,12 +49,12 @@ class Feeds:
 
     @cached_property
     def unweeked_calls(self) -> DataFrame:
-        return calls_without_weeks(self.raw_legs)
+        return stored(calls_without_weeks(self.raw_legs), "calls")
 
     @cached_property
     def calls(self) -> DataFrame:
-        return build_calls(self.raw_legs, self.as_of)
+        return number_day_weeks(self.unweeked_calls, self.as_of).select(*CALL_COLUMNS)
 
     @cached_property
     def abandoned(self) -> DataFrame:
-        return build_abandoned(self.raw_abandoned, self.calls, self.as_of)
+        return stored(build_abandoned(self.raw_abandoned, self.calls, self.as_of), "abandoned")

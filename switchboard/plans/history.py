@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 from switchboard.operators import checks as chk
 from switchboard.operators import history as h
 from switchboard.operators import volumes as vol
-from switchboard.plans.calendar import report_periods
+from switchboard.operators.weeks import report_periods
 from switchboard.plans.feeds import Feeds
 from switchboard.session import work_path
 from switchboard.sources.report_pages import backfill_rows, mine_report_metrics as mine
 from switchboard.sources.tables import LOGGED_REPORTS, REPORT_PAGES, WEEK_HISTORY, WEEK_SNAPSHOTS
 
 
-def _figures(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
-    return h.week_figures(vol.weekly_volumes(f.calls, f.abandoned), report_periods(spark, folder))
+def _figures(f: Feeds) -> DataFrame:
+    return h.week_figures(vol.weekly_volumes(f.calls, f.abandoned), report_periods(f.unweeked_calls))
 
 
-def _default_report_date(spark: SparkSession, folder: str):
+def _default_report_date(f: Feeds):
     """The day after the latest call, the usual report date."""
-    return F.date_add(Feeds(spark, folder).unweeked_calls.select(F.max(F.to_date("call_start"))).scalar(), 1)
+    return F.date_add(f.unweeked_calls.select(F.max(F.to_date("call_start"))).scalar(), 1)
 
 
 def _write_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -64,17 +63,19 @@ def previous_report(spark: SparkSession, folder: str, skip: int = 1) -> DataFram
 
 def save_weekly_history(spark: SparkSession, folder: str, run_time: str = "2026-02-10 09:00:00") -> DataFrame:
     """Upsert this week's totals into the weekly history; the new version is written to a new folder."""
-    incoming = h.incoming_history_row(_figures(spark, folder), run_time)
-    merged = h.upsert_weekly(Feeds(spark, folder).table(WEEK_HISTORY), incoming)
+    f = Feeds(spark, folder)
+    incoming = h.incoming_history_row(_figures(f), run_time)
+    merged = h.upsert_weekly(f.table(WEEK_HISTORY), incoming)
     return _write_version(spark, merged, "week_history")
 
 
 def store_report_snapshots(spark: SparkSession, folder: str, report_date: str | None = None,
                            run_time: str = "2026-02-10 09:00:00") -> DataFrame:
     """Upsert this report's two snapshot rows; the new table version is written and returned."""
-    rd = F.lit(report_date).cast("date") if report_date else _default_report_date(spark, folder)
-    incoming = h.incoming_snapshots(_figures(spark, folder), rd, run_time)
-    merged = h.upsert_snapshots(Feeds(spark, folder).table(WEEK_SNAPSHOTS), incoming)
+    f = Feeds(spark, folder)
+    rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
+    incoming = h.incoming_snapshots(_figures(f), rd, run_time)
+    merged = h.upsert_snapshots(f.table(WEEK_SNAPSHOTS), incoming)
     return _write_version(spark, merged, "week_snapshots")
 
 
@@ -84,9 +85,10 @@ def append_report_log(spark: SparkSession, folder: str, report_date: str | None
     The stored log is first carried to the log's own folder, then the new
     entry is appended there; stored entries are never rewritten.
     """
-    log = Feeds(spark, folder).table(LOGGED_REPORTS)
-    rd = F.lit(report_date).cast("date") if report_date else _default_report_date(spark, folder)
-    entry = h.log_entry(log, _figures(spark, folder), rd)
+    f = Feeds(spark, folder)
+    log = f.table(LOGGED_REPORTS)
+    rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
+    entry = h.log_entry(log, _figures(f), rd)
     path = work_path(spark, "report_log")
     log.write.mode("overwrite").parquet(path)
     entry.write.mode("append").parquet(path)
@@ -95,14 +97,15 @@ def append_report_log(spark: SparkSession, folder: str, report_date: str | None
 
 def freeze_last_week(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's counts frozen to the stored history when it was already reported; rates re-derived."""
-    return h.freeze_last_week(_figures(spark, folder), Feeds(spark, folder).table(WEEK_HISTORY))
+    f = Feeds(spark, folder)
+    return h.freeze_last_week(_figures(f), f.table(WEEK_HISTORY))
 
 
 def validate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week arithmetic (blocking) and last-week drift against the report log."""
     f = Feeds(spark, folder)
     volumes = vol.weekly_volumes(f.calls, f.abandoned)
-    return chk.validate_report(volumes, report_periods(spark, folder), f.table(LOGGED_REPORTS))
+    return chk.validate_report(volumes, report_periods(f.unweeked_calls), f.table(LOGGED_REPORTS))
 
 
 def mine_report_metrics(spark: SparkSession, folder: str) -> DataFrame:

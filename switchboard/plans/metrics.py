@@ -9,7 +9,7 @@ from switchboard.functions.text import ENDED_BY_COLON_PATTERN, empty_to_null, tr
 from switchboard.operators import legs as leg_ops
 from switchboard.operators import metrics as m
 from switchboard.operators.contacts import abandon_id
-from switchboard.operators.weeks import day_week, latest_call_date
+from switchboard.operators.weeks import day_week, latest_call_date, with_anchor
 from switchboard.plans.feeds import Feeds
 
 
@@ -28,7 +28,7 @@ def weekday_wait_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Abandon waits in minutes (min, most common, max) beside status-deduplicated leg totals."""
     f = Feeds(spark, folder)
     dedup = leg_ops.dedup_by_status(f.raw_legs)
-    dedup = dedup.withColumn("week", day_week(F.col("call_time"), latest_call_date(f.unweeked_calls)))
+    dedup = with_anchor(dedup, latest_call_date(f.unweeked_calls), lambda a: day_week(F.col("call_time"), a))
     return m.weekday_wait_mode(f.abandoned, dedup)
 
 

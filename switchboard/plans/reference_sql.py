@@ -34,4 +34,5 @@ def reference_sql(name: str, **params) -> str:
     body = _text(name).replace("@FIXED_WIDTH_LINES@", _text("fixed_width_lines").replace("--STANDALONE", ""))
     if body.lstrip().upper().startswith("--STANDALONE"):
         return body
+    body = body.replace("@REPORT_FIGURES@", _text("report_figures"))
     return cleaned_feeds_sql(params.get("as_of"), params.get("default_type", "retail")) + "\n" + body

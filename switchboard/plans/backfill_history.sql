@@ -1,0 +1,15 @@
+--STANDALONE
+-- Weekly history rebuilt from earlier report pages, the page with the latest file-name date winning each week.
+WITH s AS (
+    SELECT *, coalesce(CAST(try_strptime(regexp_extract(path, 'call_report_(\d{2}_\d{2}_\d{4})\.html', 1), '%d_%m_%Y') AS DATE),
+                       DATE '0001-01-01') AS page_date
+    FROM (@REPORT_SECTIONS@)
+)
+SELECT start_date AS week_start, end_date AS week_end,
+    arg_max(total, (page_date, path, section_order)) AS total_calls,
+    arg_max(retail, (page_date, path, section_order)) AS retail_calls,
+    arg_max(trade, (page_date, path, section_order)) AS trade_calls,
+    arg_max(abandoned, (page_date, path, section_order)) AS abandoned_total,
+    arg_max(abandoned_retail, (page_date, path, section_order)) AS retail_abandoned,
+    arg_max(abandoned_trade, (page_date, path, section_order)) AS trade_abandoned
+FROM s GROUP BY start_date, end_date

@@ -1,0 +1,4 @@
+--STANDALONE
+-- Figures of each earlier report page and section.
+SELECT path, section, start_date, end_date, total, retail, trade, abandoned, abandoned_retail, abandoned_trade
+FROM (@REPORT_SECTIONS@)

@@ -31,7 +31,8 @@ def cleaned_feeds_sql(as_of: str | None = None, default_type: str = "retail") ->
 
 def reference_sql(name: str, **params) -> str:
     """The full DuckDB query of job ``name``."""
-    body = _text(name).replace("@FIXED_WIDTH_LINES@", _text("fixed_width_lines").replace("--STANDALONE", ""))
+    body = (_text(name).replace("@FIXED_WIDTH_LINES@", _text("fixed_width_lines").replace("--STANDALONE", ""))
+            .replace("@REPORT_SECTIONS@", _text("report_sections").replace("--STANDALONE", "")))
     if body.lstrip().upper().startswith("--STANDALONE"):
         return body
     body = body.replace("@REPORT_FIGURES@", _text("report_figures"))

@@ -22,12 +22,13 @@ from switchboard.plans.feeds import Feeds
 from switchboard.session import work_path
 from switchboard.sources.tables import LOGGED_REPORTS, TRADE_NUMBERS, WEEK_HISTORY
 
-# CSV options that keep every value as written: no trimming on write, and
-# quoted multi-line values read back whole.
-_CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-              "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
-_CSV_READ = {"header": "true", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+# CSV options that keep every value as written: no trimming on write, quoted
+# multi-line values read back whole, and NULL written as \N so that it stays
+# apart from the empty string.
+_CSV_COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "nullValue": "\\N"}
+_CSV_WRITE = dict(_CSV_COMMON)
+_CSV_READ = dict(_CSV_COMMON, multiLine="true")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -32,9 +32,13 @@ def leg_token(activity: Column) -> Column:
 
 
 def leg_class(activity: Column) -> Column:
-    """'retail' when the token starts with a digit, 'trade' for any other token, else NULL."""
-    token = leg_token(activity)
-    return F.when(token.rlike(r"^[0-9]"), F.lit("retail")).when(token.isNotNull(), F.lit("trade"))
+    """'retail' when the token starts with a digit, 'trade' for any other token, else NULL.
+
+    An absent token extracts as the empty string, so one extraction serves
+    both tests.
+    """
+    token = trim_space(F.regexp_extract(activity, LEG_TOKEN_PATTERN, 1))
+    return F.when(token.rlike(r"^[0-9]"), F.lit("retail")).when(token != "", F.lit("trade"))
 
 
 def ended_by_party(activity: Column) -> Column:

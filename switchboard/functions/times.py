@@ -14,16 +14,15 @@ def parse_call_time(text: Column) -> Column:
 
     The text must match the export format exactly; impossible dates such as
     30 February give NULL.  The result does not depend on the session zone.
+    The shape is checked once and the six fields come from one split, a
+    common subexpression Spark evaluates once per row.
     """
-    matched = text.rlike(CALL_TIME_PATTERN)
+    parts = F.split(F.when(text.rlike(CALL_TIME_PATTERN), text), "[-: T]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, CALL_TIME_PATTERN, i).cast("int")
+        return F.get(parts, i).cast("int")
 
-    return F.when(
-        matched,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5))
 
 
 def day_name(ts: Column) -> Column:

@@ -29,6 +29,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Raw export tables carry per-row text parsing (times, durations, activity);
+# their scans are spread over the session's cores when the files cannot be
+# split finely enough.
+RAW_TABLES = ("call_legs", "abandoned_calls", "mail_messages")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table of a folder."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in RAW_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's default parallelism when it has fewer partitions.
+
+    A parquet file with one row group is read by one task, so all per-row
+    work before the first shuffle would run on one core.  A scan of many
+    files already has at least as many partitions as cores and is returned
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

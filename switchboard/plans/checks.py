@@ -10,31 +10,42 @@ from switchboard.operators import volumes as vol
 from switchboard.plans.feeds import Feeds
 
 
+def _long(df: DataFrame, figures: dict) -> DataFrame:
+    """One-row aggregate ``df`` unpivoted to (check, value) text rows."""
+    return df.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("check"), v.cast("string").alias("value")) for k, v in figures.items()
+    ])).alias("c")).select("c.check", "c.value")
+
+
 def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, duplicate keys, time range and week numbering of the cleaned feeds, as (check, value) rows.
 
-    Each figure is a one-value aggregate; they are gathered into one row
-    through scalar subqueries and unpivoted.
+    One aggregation per table: the calls are counted per call_id once, which
+    gives the row count, the repeated ids, the time range and the smallest
+    week together; the abandons likewise per (caller_id, call_start).
     """
     f = Feeds(spark, folder)
-    calls, ab = f.calls, f.abandoned
-    dup_ids = calls.groupBy("call_id").count().where(F.col("count") > 1)
-    dup_keys = ab.groupBy("caller_id", "call_start").count().where(F.col("count") > 1)
-    figures = {
-        "raw_legs": f.raw_legs.select(F.count(F.lit(1))).scalar().cast("string"),
-        "raw_abandoned": f.raw_abandoned.select(F.count(F.lit(1))).scalar().cast("string"),
-        "calls": calls.select(F.count(F.lit(1))).scalar().cast("string"),
-        "abandoned": ab.select(F.count(F.lit(1))).scalar().cast("string"),
-        "duplicate_call_ids": dup_ids.select(F.count(F.lit(1))).scalar().cast("string"),
-        "duplicate_abandon_keys": dup_keys.select(F.count(F.lit(1))).scalar().cast("string"),
-        "first_call": calls.select(F.date_format(F.min("call_start"), "yyyy-MM-dd HH:mm:ss")).scalar(),
-        "last_call": calls.select(F.date_format(F.max("call_start"), "yyyy-MM-dd HH:mm:ss")).scalar(),
-        "weeks_from_one": calls.select(F.coalesce(F.min("week") == 1, F.lit(False)).cast("string")).scalar(),
-    }
-    row = spark.range(1).select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("check"), v.alias("value")) for k, v in figures.items()
-    ])).alias("c"))
-    return row.select("c.check", "c.value")
+    per_id = f.calls.groupBy("call_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("call_start").alias("lo"), F.max("call_start").alias("hi"),
+        F.min("week").alias("wk"))
+    calls = per_id.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups"),
+                       F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("wk").alias("wk"))
+    per_key = f.abandoned.groupBy("caller_id", "call_start").agg(F.count(F.lit(1)).alias("n"))
+    abandons = per_key.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups"))
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    return (
+        _long(f.raw_legs.agg(F.count(F.lit(1)).alias("n")), {"raw_legs": F.col("n")})
+        .unionByName(_long(f.raw_abandoned.agg(F.count(F.lit(1)).alias("n")), {"raw_abandoned": F.col("n")}))
+        .unionByName(_long(calls, {
+            "calls": F.coalesce(F.col("rows"), F.lit(0)),
+            "duplicate_call_ids": F.col("dups"),
+            "first_call": F.date_format("lo", fmt),
+            "last_call": F.date_format("hi", fmt),
+            "weeks_from_one": F.coalesce(F.col("wk") == 1, F.lit(False)),
+        }))
+        .unionByName(_long(abandons, {"abandoned": F.coalesce(F.col("rows"), F.lit(0)),
+                                      "duplicate_abandon_keys": F.col("dups")}))
+    )
 
 
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:

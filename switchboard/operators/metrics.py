@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.config import JOURNEY_MARKERS, OUT_OF_HOURS_SIGNIFICANT
+from switchboard.functions.phones import match_key
 from switchboard.functions.text import terminator_kind
 from switchboard.operators.contacts import all_contacts
 from switchboard.operators.weeks import business_period
@@ -241,3 +242,65 @@ def week_crosstab(calls: DataFrame) -> DataFrame:
         F.min("call_start").alias("first_ts"),
         F.max("call_start").alias("last_ts"),
     )
+
+
+def busiest_hours(calls: DataFrame, abandoned: DataFrame) -> DataFrame:
+    """Report-week contacts per week, weekday and hour: calls, answered, abandoned and total.
+
+    Only cells with a contact appear.  Both feeds are counted with partial
+    aggregation and the two small per-cell results are joined.
+    """
+    def cells(df: DataFrame) -> DataFrame:
+        ts = F.col("call_start")
+        return report_weeks(df).where(ts.isNotNull()).drop("day_name").select(
+            "*", F.date_format(ts, "EEEE").alias("day_name"), F.weekday(ts).alias("weekday"),
+            F.hour(ts).alias("hour"))
+
+    keys = ["week", "day_name", "weekday", "hour"]
+    c = cells(calls).groupBy(*keys).agg(F.count(F.lit(1)).alias("calls"),
+                                         F.count_if(F.col("is_answered")).alias("answered"))
+    a = cells(abandoned).groupBy(*keys).agg(F.count(F.lit(1)).alias("abandoned"))
+    j = c.join(a, keys, "full")
+    zero = F.lit(0).cast("bigint")
+    return j.select(
+        "week", "day_name", F.col("weekday").cast("int").alias("weekday"), F.col("hour").cast("int").alias("hour"),
+        F.coalesce("calls", zero).alias("calls"), F.coalesce("answered", zero).alias("answered"),
+        F.coalesce("abandoned", zero).alias("abandoned"),
+        (F.coalesce("calls", zero) + F.coalesce("abandoned", zero)).alias("total"))
+
+
+def repeat_abandoners(calls: DataFrame, abandoned: DataFrame) -> DataFrame:
+    """Per report week and customer type: callers who abandoned two or more times, and how many got through.
+
+    A caller is a phone match key (empty and 'anonymous' left out).  Both
+    feeds are first reduced to one row per (week, key) — the abandons' count,
+    first time and type, the latest answered call — so a heavy caller is one
+    row on each side of the join.  got_through counts repeat abandoners with
+    an answered call in the same week after their first abandon.
+    """
+    ab = (report_weeks(abandoned).withColumn("key", match_key(F.col("caller_id")))
+          .where(F.col("key").isNotNull() & ~F.col("key").isin("", "anonymous") & F.col("call_start").isNotNull()))
+    per_caller = ab.groupBy("week", "key").agg(
+        F.count(F.lit(1)).alias("abandons"), F.min("call_start").alias("first_abandon"),
+        F.max(F.col("customer_type") == "trade").alias("is_trade"))
+    repeat = per_caller.where(F.col("abandons") >= 2)
+    answered = (report_weeks(calls).where(F.col("is_answered"))
+                .withColumn("key", match_key(F.col("from_number")))
+                .where(F.col("key").isNotNull() & ~F.col("key").isin("", "anonymous"))
+                .groupBy("week", "key").agg(F.max("call_start").alias("last_answered")))
+    j = repeat.join(answered, ["week", "key"], "left")
+    typed = j.withColumn("customer_type", F.when(F.col("is_trade"), F.lit("trade")).otherwise(F.lit("retail")))
+    counts = typed.groupBy("week", "customer_type").agg(
+        F.count(F.lit(1)).alias("repeat_callers"), F.sum("abandons").alias("repeat_abandons"),
+        F.count_if(F.col("last_answered") > F.col("first_abandon")).alias("got_through"))
+    grid = weekly_type_grid(calls.sparkSession)
+    zero = F.lit(0).cast("bigint")
+    return grid.join(counts, ["week", "customer_type"], "left").select(
+        "week", "customer_type", F.coalesce("repeat_callers", zero).cast("bigint").alias("repeat_callers"),
+        F.coalesce("repeat_abandons", zero).cast("bigint").alias("repeat_abandons"),
+        F.coalesce("got_through", zero).cast("bigint").alias("got_through"))
+
+
+def weekly_type_grid(spark: SparkSession) -> DataFrame:
+    """The four (week 1-2, retail/trade) cells."""
+    return spark.createDataFrame([(w, t) for w in (1, 2) for t in ("retail", "trade")], "week int, customer_type string")

@@ -128,3 +128,15 @@ def audit_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
         parts.append(df.orderBy(h, F.col("id")).limit(n).select(
             F.lit(name).alias("stratum"), "id", "ts", "number", "customer_type"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Report-week contacts of both feeds per weekday and hour, to staff the hours where abandons cluster."""
+    f = Feeds(spark, folder)
+    return m.busiest_hours(f.calls, f.abandoned)
+
+
+def repeat_abandoners(spark: SparkSession, folder: str) -> DataFrame:
+    """Callers who abandoned more than once in a report week, and how many later got through."""
+    f = Feeds(spark, folder)
+    return m.repeat_abandoners(f.calls, f.abandoned)

@@ -102,3 +102,9 @@ def pseudonymized_exports(spark: SparkSession, folder: str) -> DataFrame:
                            F.lit(None).cast("string").alias("to_number"),
                            F.lit(None).cast("string").alias("call_activity_details"))
     return c.unionByName(a)
+
+
+def directory_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade directory entries whose name differs from the company name callers on that number use."""
+    f = Feeds(spark, folder)
+    return d.directory_drift(d.trade_directory_lookup(f.table(TRADE_NUMBERS)), d.build_trade_directory(f.calls))

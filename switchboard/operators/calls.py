@@ -1,10 +1,10 @@
 """From raw call-log lines to one cleaned row per inbound call.
 
-The rollup runs in two aggregation levels.  Legs are first aggregated per
-(call_id, src_file) with map-side partial aggregation, so a call re-delivered
-in many files, or a hot caller, never reaches one task as raw legs.  The
-second level keeps, per call_id, the group of the lowest src_file; it only
-moves one small row per call and file.
+The rollup runs in two aggregation levels over one hash partitioning by
+call_id: legs are aggregated per (call_id, src_file), then per call_id the
+group of the lowest src_file is kept.  A call's legs are few (a call id is
+never a hot key; hot callers spread over many call ids), so one exchange of
+the inbound legs serves both levels.
 """
 
 from __future__ import annotations
@@ -96,8 +96,15 @@ def pick_lowest_file(per_file: DataFrame, default_type: str = "retail") -> DataF
 
 
 def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
-    """Roll inbound legs up to calls, the lowest src_file's legs winning per call_id."""
-    return pick_lowest_file(per_file_calls(legs), default_type)
+    """Roll inbound legs up to calls, the lowest src_file's legs winning per call_id.
+
+    The legs are hash-partitioned by call_id once; both aggregation levels
+    (per call and file, then per call) are satisfied by that partitioning,
+    so the plan has a single exchange.  Activity text, most of a leg's bytes,
+    differs from leg to leg, so map-side partial aggregation would shrink
+    little and a second exchange would move the text again.
+    """
+    return pick_lowest_file(per_file_calls(legs.repartition("call_id")), default_type)
 
 
 def add_outcomes(calls: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ _CSV_READ = dict(_CSV_COMMON, multiLine="true")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder, replacing what this run wrote there before."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    """Write a header CSV folder to a path that does not exist yet (nothing is ever replaced)."""
+    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -45,8 +45,10 @@ def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None =
     """Write cleaned calls, cleaned abandons and both raw feeds, all weeks, as header CSV folders.
 
     Outputs go to ``target`` (a new folder below the shared work folder when
-    not given), one sub-folder per output.  The returned row counts are read
-    back from the written folders, so they confirm what was written.
+    not given), one sub-folder per output.  Each run writes a complete new
+    export; existing folders are never replaced, so a given target must not
+    hold an export yet.  The returned row counts are read back from the
+    written folders, so they confirm what was written.
     """
     f = Feeds(spark, folder)
     base = (target or work_path(spark, "exports")).rstrip("/")
@@ -70,7 +72,7 @@ def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None =
 
 def _stored(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
     path = f"{base}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -99,6 +101,7 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     snapshot updates are not written and the report is marked unpublished.
     """
     f = Feeds(spark, folder)
+    # A new folder per run; a given report_dir must not hold a report yet.
     base = (report_dir or work_path(spark, "weekly_report")).rstrip("/")
     calls = _stored(spark, f.calls, base, "calls")
     abandoned = _stored(spark, f.abandoned, base, "abandoned")

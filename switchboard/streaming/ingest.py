@@ -8,14 +8,14 @@ across micro-batches.  Each micro-batch is reduced on its own, inside
 * calls: one rolled-up row per (call_id, src_file) of the batch;
 * abandons: the first export line per (caller_id, call_time) of the batch.
 
-Those rows are appended to the table's folder under ``batch_id=N`` with
-dynamic partition overwrite, so a batch replayed after a crash rewrites only
-its own partition.  The tables are read through ``read_calls`` and
-``read_abandoned``, which keep the lowest src_file per call_id and the first
-line per abandon key, exactly as a batch run over all files does.  The
-streaming checkpoint records which files were handled, so a restart, or a
-run with no new files, adds nothing; processed files can be archived by the
-source (``cleanSource``).  No streaming state is kept.
+Those rows are appended to the table's folder under ``batch_id=N``; a batch
+replayed after a crash only appends copies.  The tables are read through
+``read_calls`` and ``read_abandoned``, which keep the lowest src_file per
+call_id and the first line per abandon key, exactly as a batch run over all
+files does, and so also collapse any copies.  The streaming checkpoint
+records which files were handled, so a restart, or a run with no new files,
+adds nothing; processed files can be archived by the source (``cleanSource``).
+No streaming state is kept.
 """
 
 from __future__ import annotations
@@ -47,9 +47,13 @@ INGESTED_CALL_COLUMNS = [
 
 
 def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Append a batch's rows under ``batch_id=N``.
+
+    A batch replayed after a crash appends the same rows again; the readers
+    keep one row per key, so copies change nothing and nothing is deleted.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def _stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None,

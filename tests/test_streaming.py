@@ -74,3 +74,20 @@ def test_ingest_equals_batch_across_waves_and_restarts(spark):
     # The float-residue copy and the plain copy of one abandon are the same key; file a_a wins.
     first = got_ab.where(F.col("caller_id") == "871111111").collect()
     assert len(first) == 1 and first[0]["src_file"] == "a_a.csv" and first[0]["wait_sec"] == 40
+
+
+def test_replayed_batch_changes_nothing(spark):
+    from switchboard.operators.calls import inbound_legs, per_file_calls
+    from switchboard.streaming.ingest import _append_batch
+
+    base = tempfile.mkdtemp(prefix="ingest-replay-")
+    args = dict(legs_landing=f"{base}/landing/legs", abandoned_landing=f"{base}/landing/abandoned",
+                target=f"{base}/tables", checkpoint=f"{base}/checkpoint")
+    _land(spark, LEGS, LEG_COLS, args["legs_landing"], {"f_a.csv", "f_b.csv", "f_c.csv"})
+    _land(spark, ABANDONS, AB_COLS, args["abandoned_landing"], {"a_a.csv", "a_b.csv", "a_c.csv"})
+    ingest_files(spark, **args)
+    before = sorted(read_calls(spark, args["target"]).collect())
+    # The same batch handled again after a crash appends the same rows once more.
+    legs = spark.createDataFrame(LEGS, LEG_COLS)
+    _append_batch(per_file_calls(inbound_legs(legs)), 0, f"{args['target']}/calls")
+    assert sorted(read_calls(spark, args["target"]).collect()) == before

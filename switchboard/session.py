@@ -43,13 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from ``spark.checkpoint.dir``.  Only when the setting is
-    absent (a local run or a test) is a private folder created and set.
+    absent in a local session (a local run or a test) is a private folder
+    created and set; on a cluster the setting is required, since a
+    machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     folder = current or configured
     if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder the whole cluster can reach")
         folder = tempfile.mkdtemp(prefix="switchboard-ckpt-")
         spark.conf.set("spark.checkpoint.dir", folder)
     if not current:

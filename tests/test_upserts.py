@@ -13,6 +13,7 @@ T = dt.datetime
 
 
 def test_upsert_weekly_replaces_only_the_incoming_week(spark):
+    # History rows made up for the test, with one week stored twice.
     cols = h.HISTORY_COLUMNS
     stored = spark.createDataFrame([
         (D(2026, 1, 5), D(2026, 1, 11), 10, 5, 3, 2, 1, 1, T(2026, 1, 12, 9)),
@@ -41,6 +42,7 @@ def test_snapshot_conflict_keeps_label_and_creation_time(spark):
               "total_calls int, retail_calls int, trade_calls int, abandoned_calls int, answered_calls int, "
               "abandonment_rate decimal(5,2), retail_abandonment_rate decimal(5,2), trade_abandonment_rate decimal(5,2), "
               "created_at timestamp_ntz")
+    # Snapshot rows made up for the test.
     stored = spark.createDataFrame([
         (D(2026, 2, 9), 1, "this week", None, None, 1, 1, 0, 0, 1, None, None, None, T(2026, 2, 9, 8)),
         (D(2026, 2, 2), 1, "This Week", None, None, 5, 3, 1, 1, 3, None, None, None, T(2026, 2, 2, 8)),
@@ -64,6 +66,7 @@ def test_snapshot_conflict_keeps_label_and_creation_time(spark):
 def test_call_merge_replaces_three_columns_even_with_null(spark):
     schema = ("call_id string, call_start timestamp_ntz, from_number string, customer_type string, week int, "
               "call_activity_details string")
+    # Call rows made up for the test.
     stored = spark.createDataFrame([("1", T(2026, 1, 5, 9), "0871", "retail", 1, "a"),
                                     ("2", T(2026, 1, 5, 10), "0872", "retail", 2, "b")], schema)
     incoming = spark.createDataFrame([("2", T(2026, 1, 6, 10), "0999", "trade", 1, None),

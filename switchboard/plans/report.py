@@ -1,9 +1,10 @@
 """The composed weekly report and the CSV export of both feeds.
 
 The weekly report builds the cleaned calls and abandons once, writes them to
-the shared work folder and reads them back, so every section below starts
-from stored tables (no section re-runs the leg rollup, and a lost executor
-only recomputes from the stored files).  Each section is written as its own
+the shared work folder partitioned by report week and reads them back, so
+every section below starts from stored tables (no section re-runs the leg
+rollup, a lost executor only recomputes from the stored files, and sections
+over the two report weeks read only their partitions).  Each section is written as its own
 table beside them; the job returns one long table of the report's figures.
 """
 
@@ -70,9 +71,12 @@ def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None =
     return out
 
 
-def _stored(spark: SparkSession, df: DataFrame, base: str, name: str) -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, base: str, name: str, partition_by: str | None = None) -> DataFrame:
     path = f"{base}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -103,8 +107,10 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     f = Feeds(spark, folder)
     # A new folder per run; a given report_dir must not hold a report yet.
     base = (report_dir or work_path(spark, "weekly_report")).rstrip("/")
-    calls = _stored(spark, f.calls, base, "calls")
-    abandoned = _stored(spark, f.abandoned, base, "abandoned")
+    # Stored by report week: sections that only need weeks 1 and 2 skip the
+    # older history (week 3) by partition pruning.
+    calls = _stored(spark, f.calls, base, "calls", partition_by="week")
+    abandoned = _stored(spark, f.abandoned, base, "abandoned", partition_by="week")
 
     periods = _stored(spark, report_periods(calls), base, "periods")
     volumes = _stored(spark, vol.weekly_volumes(calls, abandoned), base, "volumes")

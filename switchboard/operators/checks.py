@@ -98,12 +98,12 @@ def validate_report(volumes: DataFrame, periods: DataFrame, log: DataFrame) -> D
                           F.forall("weeks", lambda x: x.isin(1, 2)).alias("passed"), F.lit(True).alias("blocking")))
     arithmetic = flat.select(F.explode(F.array(*parts)).alias("c")).select("c.*")
 
-    last = periods.where(F.col("week") == 2).select("start_date", "end_date")
-    computed = v.where((F.col("week") == 2)).agg(
-        cell(2, "retail", "calls").alias("retail"), cell(2, "trade", "calls").alias("trade"),
-        cell(2, None, "abandoned").alias("abandoned"), cell(2, None, "total").alias("total"))
+    last = periods.where(F.col("week") == 2).select("week", "start_date", "end_date")
+    computed = v.where((F.col("week") == 2)).groupBy("week").agg(
+        *[cell(2, t, "calls").alias(f"c_{t}") for t in ("retail", "trade")],
+        *[cell(2, None, m_).alias(f"c_{m_}") for m_ in ("abandoned", "total")])
     ref = first_reports(log)
-    base = last.join(ref, ["start_date", "end_date"], "left")
+    base = last.join(ref, ["start_date", "end_date"], "left").join(computed, "week", "left")
     metric_rows = []
     for m in ("retail", "trade", "abandoned", "total"):
         metric_rows.append(F.struct(F.lit(f"drift_{m}").alias("check"), F.lit("2").alias("key"),
@@ -111,8 +111,5 @@ def validate_report(volumes: DataFrame, periods: DataFrame, log: DataFrame) -> D
                                     F.col(f"c_{m}").cast("string").alias("actual"),
                                     F.coalesce(F.col(f"ref.{m}") == F.col(f"c_{m}"), F.col("ref").isNull()).alias("passed"),
                                     F.lit(False).alias("blocking")))
-    comp = computed.select(*[F.col(m).alias(f"c_{m}") for m in ("retail", "trade", "abandoned", "total")])
-    c_cols = {f"c_{m}": comp.select(F.col(f"c_{m}")).scalar() for m in ("retail", "trade", "abandoned", "total")}
-    drift = base.select(*[v_.alias(k) for k, v_ in c_cols.items()], "ref").select(
-        F.explode(F.array(*metric_rows)).alias("c")).select("c.*")
+    drift = base.select(F.explode(F.array(*metric_rows)).alias("c")).select("c.*")
     return arithmetic.unionByName(drift)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from switchboard.operators import legs as leg_ops
 from switchboard.operators.calls import add_calendar, add_outcomes, inbound_legs, rollup_calls
-from switchboard.plans.feeds import Feeds
+from switchboard.operators.weeks import with_anchor
+from switchboard.plans.feeds import Feeds, stored
 
 
 def dedup_by_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,13 +49,13 @@ def classification_sensitivity(spark: SparkSession, folder: str, start: str | No
     'unknown' under one rule and 'retail' under the other.  Without dates the
     range is the two report weeks.
     """
-    calls = add_calendar(add_outcomes(rollup_calls(inbound_legs(Feeds(spark, folder).raw_legs), "unknown")))
+    calls = stored(add_calendar(add_outcomes(rollup_calls(inbound_legs(Feeds(spark, folder).raw_legs), "unknown"))),
+                   "calls_unknown_default")
     if start is None or end is None:
         last = calls.select(F.max(F.to_date("call_start"))).scalar()
-        lo, hi = F.date_sub(last, 13), last
+        in_range = with_anchor(calls, last, lambda a: F.col("date").between(F.date_sub(a, 13), a), "_in").where("_in")
     else:
-        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    in_range = calls.where(F.col("date").between(lo, hi))
+        in_range = calls.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     both = in_range.select(F.explode(F.array(
         F.struct(F.lit("retail_default").alias("rule"),
                  F.when(F.col("customer_type") == "unknown", F.lit("retail")).otherwise(F.col("customer_type")).alias("t")),

@@ -31,13 +31,18 @@ def dedup_by_status(raw_legs: DataFrame) -> DataFrame:
 def leg_anomalies(raw_legs: DataFrame) -> DataFrame:
     """Status and direction value counts, answered legs without talk, and calls with mixed statuses or activities."""
     legs = timed_legs(raw_legs)
-    values = legs.select(F.explode(F.array(
-        F.struct(F.lit("status").alias("check"), F.col("status").alias("value")),
-        F.struct(F.lit("direction").alias("check"), F.col("direction").alias("value")),
-    )).alias("v")).select("v.*").groupBy("check", "value").agg(F.count(F.lit(1)).alias("count"))
-    zero_talk = legs.agg(
-        F.count_if((F.col("status") == "Answered") & (strict_seconds(F.col("talking")) == 0)).alias("count")
-    ).select(F.lit("answered_zero_talk").alias("check"), F.lit("all").alias("value"), "count")
+    # Value counts and the answered-without-talk count share one pass; a zero
+    # seed row keeps the latter present when no leg qualifies.
+    zero_talk = ((F.col("status") == "Answered") & (strict_seconds(F.col("talking")) == 0)).cast("bigint")
+    rows = legs.select(F.explode(F.array(
+        F.struct(F.lit("status").alias("check"), F.col("status").alias("value"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit("direction").alias("check"), F.col("direction").alias("value"), F.lit(1).cast("bigint").alias("n")),
+        F.struct(F.lit("answered_zero_talk").alias("check"), F.lit("all").alias("value"),
+                 F.coalesce(zero_talk, F.lit(0).cast("bigint")).alias("n")),
+    )).alias("v")).select("v.*")
+    seed = legs.sparkSession.range(1).select(F.lit("answered_zero_talk").alias("check"), F.lit("all").alias("value"),
+                                             F.lit(0).cast("bigint").alias("n"))
+    values = rows.unionByName(seed).groupBy("check", "value").agg(F.sum("n").cast("bigint").alias("count"))
     per_call = legs.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(
         F.count_distinct("status").alias("statuses"), F.count_distinct("activity").alias("activities"))
     multi = per_call.agg(
@@ -47,7 +52,7 @@ def leg_anomalies(raw_legs: DataFrame) -> DataFrame:
         F.struct(F.lit("multi_status").alias("check"), F.lit("all").alias("value"), F.col("multi_status").alias("count")),
         F.struct(F.lit("multi_activity").alias("check"), F.lit("all").alias("value"), F.col("multi_activity").alias("count")),
     )).alias("m")).select("m.*")
-    return values.unionByName(zero_talk).unionByName(multi)
+    return values.unionByName(multi)
 
 
 def coverage_profile(raw_legs: DataFrame) -> DataFrame:

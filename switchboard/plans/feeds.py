@@ -21,11 +21,18 @@ from switchboard.session import work_path
 from switchboard.sources.tables import RAW_ABANDONED, RAW_LEGS, read_table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the shared checkpoint folder and read it back."""
+def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
+
+    With ``partition_by`` the folder is partitioned by that column and the
+    columns are read back in their original order.
+    """
     path = work_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
 class Feeds:
@@ -57,4 +64,5 @@ class Feeds:
 
     @cached_property
     def abandoned(self) -> DataFrame:
-        return stored(build_abandoned(self.raw_abandoned, self.calls, self.as_of), "abandoned")
+        # Partitioned by report week (1, 2 or 3): report-week queries prune the history.
+        return stored(build_abandoned(self.raw_abandoned, self.calls, self.as_of), "abandoned", partition_by="week")

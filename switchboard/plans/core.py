@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.operators import volumes as vol
+from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
 from switchboard.plans.feeds import Feeds
 from switchboard.session import work_path
 
@@ -16,10 +17,8 @@ def build_calls(spark: SparkSession, folder: str) -> DataFrame:
     Weeks move with the latest call, so the table is stored without them and
     numbered when read.
     """
-    from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
-
     target = work_path(spark, "calls")
-    calls_without_weeks(Feeds(spark, folder).raw_legs).write.mode("overwrite").partitionBy("week_start").parquet(target)
+    calls_without_weeks(Feeds(spark, folder).raw_legs).write.mode("errorifexists").partitionBy("week_start").parquet(target)
     stored = spark.read.parquet(target)
     return number_day_weeks(stored).select(*CALL_COLUMNS)
 

@@ -57,7 +57,7 @@ def load_enriched_calls(spark: SparkSession, folder: str, target: str | None = N
     stored = spark.read.parquet(target) if target else spark.createDataFrame([], incoming.schema)
     merged = merge_call_versions(stored, incoming)
     out = work_path(spark, "enriched_calls")
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -36,11 +36,11 @@ def load_fixed_width_feed(spark: SparkSession, folder: str, target: str | None =
     parsed = mail.parse_lines(messages)
     base = work_path(spark, "customer_vehicle_load")
     parsed.where(F.col("status") == "rejected").select("message_id", "line_no", "reason").write.mode(
-        "overwrite").parquet(f"{base}/quarantine")
-    mail.ingestion_audit(messages, parsed, processed_at).write.mode("overwrite").parquet(f"{base}/audit")
+        "errorifexists").parquet(f"{base}/quarantine")
+    mail.ingestion_audit(messages, parsed, processed_at).write.mode("errorifexists").parquet(f"{base}/audit")
     incoming = mail.latest_customer_vehicles(parsed)
     stored = spark.read.parquet(target) if target else spark.createDataFrame([], incoming.schema)
-    mail.upsert_customer_vehicles(stored, incoming).write.mode("overwrite").parquet(f"{base}/customer_vehicle")
+    mail.upsert_customer_vehicles(stored, incoming).write.mode("errorifexists").parquet(f"{base}/customer_vehicle")
     return spark.read.parquet(f"{base}/customer_vehicle").select(
         "customer_number", "vehicle_number", *[c for c in mail.FEED_COLUMNS if c not in ("customer_number", "vehicle_number")])
 

@@ -27,7 +27,7 @@ def _default_report_date(f: Feeds):
 def _write_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a table version to a new folder and read it back."""
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,7 +90,7 @@ def append_report_log(spark: SparkSession, folder: str, report_date: str | None
     rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
     entry = h.log_entry(log, _figures(f), rd)
     path = work_path(spark, "report_log")
-    log.write.mode("overwrite").parquet(path)
+    log.write.mode("errorifexists").parquet(path)
     entry.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -117,5 +117,5 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly history rebuilt from earlier reports, newest report winning; upserted into a history version."""
     rows = backfill_rows(Feeds(spark, folder).table(REPORT_PAGES))
     path = work_path(spark, "backfilled_history")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

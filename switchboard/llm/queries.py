@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm.mixing import mix_sources
+from switchboard.llm.packing import pack, token_pieces
 from switchboard.llm.sharding import shard_documents
 from switchboard.llm.tables import documents
+from switchboard.llm.token_files import read_token_files, write_token_files
+from switchboard.llm.tokens import default_tokenizer
+from switchboard.session import work_path
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,3 +27,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return shard_documents(docs).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read back where each lies there, with a checksum of its ids."""
+    path = work_path(spark, "token-files")
+    write_token_files(documents(spark, folder), path, default_tokenizer())
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2048 tokens."""
+    pieces = token_pieces(documents(spark, folder), default_tokenizer(), with_ids=False).drop("ids")
+    return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.packing import pack, token_pieces
 from switchboard.llm.sharding import shard_documents
+from switchboard.llm.similarity_join import similar_documents
 from switchboard.llm.tables import documents
 from switchboard.llm.token_files import read_token_files, write_token_files
 from switchboard.llm.tokens import default_tokenizer
@@ -40,3 +41,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens."""
     pieces = token_pieces(documents(spark, folder), default_tokenizer(), with_ids=False).drop("ids")
     return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near copies and the number of different texts that it is linked to."""
+    return similar_documents(documents(spark, folder).select("doc_id", "text"), keep_text=False)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.line_dedup import delete_repeated_blocks
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.packing import pack, token_pieces
 from switchboard.llm.sharding import shard_documents
@@ -46,3 +47,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near copies and the number of different texts that it is linked to."""
     return similar_documents(documents(spark, folder).select("doc_id", "text"), keep_text=False)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return delete_repeated_blocks(documents(spark, folder).select("doc_id", "text"))

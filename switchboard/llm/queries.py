@@ -13,6 +13,8 @@ from switchboard.llm.similarity_join import similar_documents
 from switchboard.llm.tables import documents
 from switchboard.llm.token_files import read_token_files, write_token_files
 from switchboard.llm.tokens import default_tokenizer
+from switchboard.llm.toxicity import held_out, score_toxicity, train_toxicity
+from switchboard.llm.vector_search import top_products
 from switchboard.session import work_path
 
 
@@ -52,3 +54,17 @@ def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return delete_repeated_blocks(documents(spark, folder).select("doc_id", "text"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a classifier trained on the labels that aren't held out."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    model = train_toxicity(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    return top_products(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 50 == 0)

@@ -43,7 +43,7 @@ def shard_row(part: int, part_start: int, doc_ids: list, texts_ids: list[bytes],
 def _encode_shards(tokenizer: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text_encoder = encoder(tokenizer)
-        levels = max(END_ID, text_encoder.tokenizer.get_vocab_size() - 1).bit_length()
+        levels = max(END_ID, text_encoder.size - 1).bit_length()
         part, done = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         ids: list[bytes] = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -22,35 +23,54 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+# Covers what the encoder does itself; a tokenizer that treats any of it otherwise is refused.
+PROBE = "Stra\u00dfe, E\u0301t\u00e9 \u0130zmir\tA\u03a3 don't 12,5 a.b... (x) end."
+
+
+def normal_form(text: str) -> str:
+    """Composed characters in lower case, each on its own (a final sigma is no exception)."""
+    text = unicodedata.normalize("NFC", text)
+    return "".join(map(str.lower, text)) if "\u03a3" in text else text.lower()
+
+
 class TextEncoder:
-    """Encode texts with a tokenizer that drops white space, so that a text's ids are those of its words in turn.
+    """Encode texts with a tokenizer that composes characters, ignores case, drops white space and parts letters from signs.
 
-    Each word goes through the tokenizer once for each worker; texts repeat
-    most of their words.
+    A text's ids are then those of its words in turn.  Each word goes through
+    the tokenizer once for each worker, without the full stop or comma after
+    it; texts repeat most of their words.
     """
 
     def __init__(self, path: str):
+        whole = Tokenizer.from_file(path)
+        self.size = whole.get_vocab_size()
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = self._encode(MARK)
+        self.tokenizer.normalizer = None  # texts come in normal form
+        self.tokenizer.model._resize_cache(0)  # no word comes twice
         self.known: dict[str, bytes] = {}
-        if len(self.mark) != 1 or len(self._encode(f" {MARK} ")) != 1:
-            raise ValueError(f"{path} keeps white space; this encoder is for tokenizers that drop it")
+        self.mark = self._encode(MARK)
+        if len(self.mark) != 1 or self.encode([PROBE], None)[0] != np.array(
+                whole.encode(PROBE, add_special_tokens=False).ids, dtype="<u4").tobytes():
+            raise ValueError(f"{path} is not a tokenizer of lower-case words")
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn(self, words: Iterable[str]) -> None:
-        plain = [w for w in words if MARK not in w]
+    def _learn(self, words: set[str]) -> None:
+        ended = {w for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        new = (words - ended | {w[:-1] for w in ended} | {".", ","}).difference(self.known)
+        plain = [w for w in new if MARK not in w]
         ids = self._encode(f" {MARK} ".join(plain))
         ends = np.flatnonzero(ids == self.mark[0]) * 4
         raw = ids.tobytes()
         starts = [0, *(ends + 4).tolist()]
         self.known.update(zip(plain, (raw[a:b] for a, b in zip(starts, [*ends.tolist(), len(raw)]))))
-        self.known.update((w, self._encode(w).tobytes()) for w in words if MARK in w)
+        self.known.update((w, self._encode(w).tobytes()) for w in new if MARK in w)
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended)
 
     def encode(self, texts: Iterable[str | None], end_id: int | None = END_ID) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, with ``end_id`` after them; a null text is empty."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        split = [normal_form(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if new := set().union(*split).difference(self.known):

@@ -82,7 +82,7 @@ class TextCNN:
         seen = [np.full_like(p, 1e-3) for p in dense]
         seen_rows = np.full(BUCKETS, 1e-3, dtype=np.float32)
         classes = [np.flatnonzero(labels == c) for c in (0, 1)]
-        gap = np.zeros((max(WIDTHS) - 1, 1 + len(STEMS)), dtype=np.int64)
+        gap = np.zeros((max(WIDTHS), 1 + len(STEMS)), dtype=np.int64)
         for _ in range(steps):
             chosen = np.concatenate([rng.choice(c, batch // 2) for c in classes])
             target = labels[chosen].astype(np.float32)
@@ -151,7 +151,7 @@ class Scorer:
             self._forget()
         if new := set().union(*split).difference(self.known):
             self._learn(list(new))
-        gap = [0] * (max(WIDTHS) - 1)
+        gap = [0] * max(WIDTHS)
         places = np.array([i for words in split for i in (*map(self.known.__getitem__, words), *gap)])
         ends = np.cumsum([len(words) + len(gap) for words in split])
         starts = np.concatenate([[0], ends[:-1]])
@@ -162,6 +162,7 @@ class Scorer:
             for o in range(width):
                 total = total + self.responses[places[o : ends[-1] + o], column : column + FILTERS]
                 column += FILTERS
+            total[ends[:, None] - np.arange(1, width)] = -np.inf  # these would reach into the next text
             pooled.append(np.maximum.reduceat(total, starts) + bias)
         raw = np.maximum(np.concatenate(pooled, axis=1), 0) @ self.model.output + self.model.offset
         return raw, np.array([language_of(words) for words in split])

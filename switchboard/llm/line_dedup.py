@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.tables import stored
 
-# A line starts after a line break or the end of a sentence, white space included.
-LINE_START = r"(?<=\n\s{0,9}|[.!?]\s{1,9})(?=\S)"
+# What ends a line, and the character that marks the place while a text is cut there.
+LINE_ENDS = (". ", "! ", "? ", "\n")
+MARK = "\x01"
 # A passage of over 50 words has about this many in whole lines even if it starts and ends within some.
 BLOCK_WORDS = 40
 LAST_ID = 2**63 - 1
 
 
 def lines(text: Column) -> Column:
-    """The lines of a text; joined, they give it back."""
-    return F.split(text, LINE_START)
+    """The lines of a text; joined, they give it back (but for MARK, should the text hold it).
+
+    Plain replacements and a split at one character take a fraction of the
+    time of a regular expression.  Blank lines stay with the line before.
+    """
+    for end in LINE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + MARK))
+    return F.split(F.replace(text, F.lit(MARK + "\n"), F.lit("\n")), MARK)
 
 
 def longest_rising(values: np.ndarray) -> list[int]:
@@ -99,7 +106,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     tells rows with one id apart.
     """
     line = F.trim("line")
-    all_lines = docs.select("id", "version", F.posexplode(lines(F.col("text"))).alias("at", "line")).select(
+    all_lines = docs.select("id", "version", F.posexplode(lines(F.col("text"))).alias("at", "line")).where(line != "").select(
         "id", "version", "at", F.xxhash64(line).alias("line"),
         (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1).alias("words"))
     # Only lines that occur more than once go on; their number of holders doesn't matter.

@@ -51,6 +51,9 @@ SYSTEM_PARTIES = ("Voice Agent", "System", "Queue", "Shared Parking")
 PHONE_PSEUDONYM_PREFIX = "+3538"
 NAME_PSEUDONYM_PREFIX = "CUSTOMER "
 
+# Address that the phone system mails its feeds from, as stored.
+FEED_SENDER = "export@dealer-feed.example"
+
 # Attachment-name fragments of the two mailed feeds (one misspelling seen in
 # real deliveries is accepted for the abandoned feed).
 FEED_ATTACHMENT_MARKERS = {

@@ -10,23 +10,24 @@ _MS = r"^\s*(\d+):(\d+)\s*$"
 _INT = r"^\s*(\d+)\s*$"
 
 
-def _num(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i).cast("bigint")
+def _seconds(text: Column, pattern: str, units: tuple[int, ...]) -> Column:
+    """Each number of the pattern times its unit, summed; NULL when that is beyond a bigint."""
+    total = F.lit(0).cast("bigint")
+    for i, unit in enumerate(units, start=1):
+        number = F.regexp_extract(text, pattern, i).try_cast("bigint")
+        total = F.try_add(total, F.try_multiply(number, F.lit(unit).cast("bigint")))
+    return total
 
 
 def strict_seconds(text: Column) -> Column:
-    """Exactly three integer parts H:M:S give seconds (hours unbounded); anything else 0."""
-    hms = _num(text, _HMS, 1) * 3600 + _num(text, _HMS, 2) * 60 + _num(text, _HMS, 3)
-    return F.when(text.rlike(_HMS), hms).otherwise(F.lit(0).cast("bigint"))
+    """Exactly three integer parts H:M:S give seconds (any number of hours that fits); anything else 0."""
+    return F.coalesce(F.when(text.rlike(_HMS), _seconds(text, _HMS, (3600, 60, 1))), F.lit(0).cast("bigint"))
 
 
 def lenient_seconds(text: Column) -> Column:
     """H:M:S as strict, M:S as minutes and seconds, a plain integer as seconds; else NULL."""
-    hms = _num(text, _HMS, 1) * 3600 + _num(text, _HMS, 2) * 60 + _num(text, _HMS, 3)
-    ms = _num(text, _MS, 1) * 60 + _num(text, _MS, 2)
     return (
-        F.when(text.rlike(_HMS), hms)
-        .when(text.rlike(_MS), ms)
-        .when(text.rlike(_INT), _num(text, _INT, 1))
-        .otherwise(F.lit(None).cast("bigint"))
+        F.when(text.rlike(_HMS), strict_seconds(text))
+        .when(text.rlike(_MS), _seconds(text, _MS, (60, 1)))
+        .when(text.rlike(_INT), _seconds(text, _INT, (1,)))
     )

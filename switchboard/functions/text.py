@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token naming the caller in a leg's activity: after 'Inbound:' up to the
-# first arrow, '(' or the end.
-LEG_TOKEN_PATTERN = r"Inbound:\s*(.+?)(?:\s*→|\s*\(|$)"
 # Company name in a call's activity: after 'Inbound:' up to an arrow, '(' or '|'.
 DIRECTORY_NAME_PATTERN = r"Inbound:\s*([^→(|]*)"
 # Party that ended a call: after 'Ended by ' up to ':' or '|'.
@@ -26,18 +23,14 @@ def empty_to_null(c: Column) -> Column:
 
 
 def leg_token(activity: Column) -> Column:
-    """The caller token of a leg, trimmed; NULL when absent or empty."""
-    token = F.regexp_extract(activity, LEG_TOKEN_PATTERN, 1)
-    return empty_to_null(trim_space(F.when(activity.rlike(LEG_TOKEN_PATTERN), token)))
+    """What names the caller in a leg's activity: after 'Inbound:' up to an arrow, a '(' or the end, line breaks included."""
+    named = F.get(F.split(activity, "Inbound:", 2), 1)
+    return trim_space(F.get(F.split(named, "[→(]", 2), 0))
 
 
 def leg_class(activity: Column) -> Column:
-    """'retail' when the token starts with a digit, 'trade' for any other token, else NULL.
-
-    An absent token extracts as the empty string, so one extraction serves
-    both tests.
-    """
-    token = trim_space(F.regexp_extract(activity, LEG_TOKEN_PATTERN, 1))
+    """'retail' when the token starts with a digit, 'trade' for any other text, NULL for none."""
+    token = leg_token(activity)
     return F.when(token.rlike(r"^[0-9]"), F.lit("retail")).when(token != "", F.lit("trade"))
 
 

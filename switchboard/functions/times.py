@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export time text: yyyy-MM-dd HH:mm:ss with a space or a 'T' between date and time.
-CALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+CALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def parse_call_time(text: Column) -> Column:
     """Export time text to ``timestamp_ntz``; NULL when the text is not a valid time.
 
     The text must match the export format exactly; impossible dates such as
-    30 February give NULL.  The result does not depend on the session zone.
+    30 February and times such as 09:00:60 give NULL.  The result does not depend on the session zone.
     The shape is checked once and the six fields come from one split, a
     common subexpression Spark evaluates once per row.
     """

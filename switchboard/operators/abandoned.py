@@ -19,8 +19,8 @@ _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def int_or_null(text: Column) -> Column:
-    """Integer text to int; anything else NULL."""
-    return F.when(text.rlike(_INT_TEXT), F.trim(text)).cast("int")
+    """Integer text to int; anything else, and what an int can't hold, NULL."""
+    return F.when(text.rlike(_INT_TEXT), F.trim(text)).try_cast("int")
 
 
 def dedup_abandoned(raw: DataFrame, strip: bool = True) -> DataFrame:

@@ -54,13 +54,14 @@ def _sorted_set(col: str, joiner: str):
     return F.array_join(F.array_sort(F.collect_set(col)), joiner)
 
 
-def per_file_calls(legs: DataFrame) -> DataFrame:
-    """Roll inbound legs up per (call_id, src_file).
+def per_file_calls(legs: DataFrame, activity: bool = True) -> DataFrame:
+    """Roll inbound legs up per (call_id, src_file), without the activity text if ``activity`` is false.
 
     Earliest time; first non-NULL from/to number by row_ord; sorted distinct
     directions, statuses and activities; summed ring and talk seconds; and
     whether any leg is trade or retail.
     """
+    text = [_sorted_set("activity", ACTIVITY_JOINER).alias("call_activity_details")] if activity else []
     return legs.groupBy("call_id", "src_file").agg(
         F.min("call_ts").alias("call_start"),
         _first_non_null("from_number").alias("from_number"),
@@ -71,7 +72,7 @@ def per_file_calls(legs: DataFrame) -> DataFrame:
         F.sum("talk_sec").alias("talking_total_sec"),
         F.bool_or(F.col("leg_class") == "trade").alias("any_trade"),
         F.bool_or(F.col("leg_class") == "retail").alias("any_retail"),
-        _sorted_set("activity", ACTIVITY_JOINER).alias("call_activity_details"),
+        *text,
     )
 
 
@@ -95,7 +96,7 @@ def pick_lowest_file(per_file: DataFrame, default_type: str = "retail") -> DataF
     )
 
 
-def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
+def rollup_calls(legs: DataFrame, default_type: str = "retail", activity: bool = True) -> DataFrame:
     """Roll inbound legs up to calls, the lowest src_file's legs winning per call_id.
 
     The legs are hash-partitioned by call_id once; both aggregation levels
@@ -104,7 +105,7 @@ def rollup_calls(legs: DataFrame, default_type: str = "retail") -> DataFrame:
     differs from leg to leg, so map-side partial aggregation would shrink
     little and a second exchange would move the text again.
     """
-    return pick_lowest_file(per_file_calls(legs.repartition("call_id")), default_type)
+    return pick_lowest_file(per_file_calls(legs.repartition("call_id"), activity), default_type)
 
 
 def add_outcomes(calls: DataFrame) -> DataFrame:
@@ -123,9 +124,9 @@ def add_calendar(df: DataFrame, ts: str = "call_start") -> DataFrame:
     )
 
 
-def calls_without_weeks(raw_legs: DataFrame, default_type: str = "retail") -> DataFrame:
+def calls_without_weeks(raw_legs: DataFrame, default_type: str = "retail", activity: bool = True) -> DataFrame:
     """Cleaned calls of the export lines, before week numbering."""
-    return add_calendar(add_outcomes(rollup_calls(inbound_legs(raw_legs), default_type)))
+    return add_calendar(add_outcomes(rollup_calls(inbound_legs(raw_legs), default_type, activity)))
 
 
 def number_day_weeks(calls: DataFrame, as_of=None) -> DataFrame:

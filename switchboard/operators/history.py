@@ -138,10 +138,15 @@ def first_reports(log: DataFrame) -> DataFrame:
 
 
 def latest_per_week(history: DataFrame) -> DataFrame:
-    """One history row per (week_start, week_end): the latest report_generated_date wins."""
+    """One history row per (week_start, week_end): the latest report_generated_date wins.
+
+    Of equal dates the row stored last wins, if the history says where each
+    was stored (``stored_at``), else that with the larger values.
+    """
     others = [c for c in HISTORY_COLUMNS if c not in ("week_start", "week_end")]
+    ties = ["stored_at"] if "stored_at" in history.columns else [c for c in others if c != "report_generated_date"]
     best = history.groupBy("week_start", "week_end").agg(
-        F.max_by(F.struct(*others), F.struct("report_generated_date", *[c for c in others if c != "report_generated_date"])).alias("r"))
+        F.max_by(F.struct(*others), F.struct("report_generated_date", *ties)).alias("r"))
     return best.select("week_start", "week_end", *[F.col(f"r.{c}").alias(c) for c in others])
 
 

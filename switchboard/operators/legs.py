@@ -44,10 +44,10 @@ def leg_anomalies(raw_legs: DataFrame) -> DataFrame:
                                              F.lit(0).cast("bigint").alias("n"))
     values = rows.unionByName(seed).groupBy("check", "value").agg(F.sum("n").cast("bigint").alias("count"))
     per_call = legs.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(
-        F.count_distinct("status").alias("statuses"), F.count_distinct("activity").alias("activities"))
+        (F.min("status") != F.max("status")).alias("statuses"), (F.min("activity") != F.max("activity")).alias("activities"))
     multi = per_call.agg(
-        F.count_if(F.col("statuses") > 1).alias("multi_status"),
-        F.count_if(F.col("activities") > 1).alias("multi_activity"),
+        F.count_if("statuses").alias("multi_status"),
+        F.count_if("activities").alias("multi_activity"),
     ).select(F.explode(F.array(
         F.struct(F.lit("multi_status").alias("check"), F.lit("all").alias("value"), F.col("multi_status").alias("count")),
         F.struct(F.lit("multi_activity").alias("check"), F.lit("all").alias("value"), F.col("multi_activity").alias("count")),
@@ -99,7 +99,7 @@ def _first_by_line(col: str):
 def rollup_all_directions(raw_legs: DataFrame) -> DataFrame:
     """Legs of every direction and file rolled up per call id, with ring, talk and cost sums."""
     legs = timed_legs(raw_legs).where(F.col("call_id").isNotNull())
-    cost = F.col("cost").try_cast("decimal(12,2)")
+    cost = F.col("cost").try_cast("decimal(20,8)")  # rounded once, after the sum
     return legs.groupBy("call_id").agg(
         F.min("call_ts").alias("call_start"),
         _first_by_line("from_number").alias("from_number"),

@@ -47,13 +47,15 @@ def redact_activity(text: Column) -> Column:
 
     After the four shape rewrites, the party named after each hand-off
     phrase (up to ':' or '|') becomes [AGENT] unless it names a system party
-    such as the voice agent or a queue; surrounding blanks are kept.
+    such as the voice agent or a queue; surrounding blanks are kept.  Only the
+    first phrase between two of those signs counts: a second one is part of
+    the party's text.
     """
     s = text
     for pattern, replacement in REDACTION_RULES:
         s = F.regexp_replace(s, "(?U)" + pattern, replacement)
     keep = "|".join(SYSTEM_PARTIES)
     for phrase in HANDOFF_PHRASES:
-        pattern = rf"(?U)({phrase})(?![^:|]*(?:{keep}))(\s*)([^:|]*[^\s:|])"
-        s = F.regexp_replace(s, pattern, "$1$2[AGENT]")
+        pattern = rf"(?U)(^|[:|])((?>[^:|]*?{phrase}))(?![^:|]*(?:{keep}))(\s*)([^:|]*[^\s:|])"
+        s = F.regexp_replace(s, pattern, "$1$2$3[AGENT]")
     return F.when(_blank(text), text).otherwise(s)

@@ -24,7 +24,7 @@ def trade_directory_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_trade_directory(spark: SparkSession, folder: str) -> DataFrame:
     """A trade directory derived from the calls: each trade number's most frequent company name."""
-    return d.build_trade_directory(Feeds(spark, folder).calls)
+    return d.build_trade_directory(Feeds(spark, folder, activity=True).calls)
 
 
 def abandoned_trade_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def load_enriched_calls(spark: SparkSession, folder: str, target: str | None = N
     a new version beside it and returned.  Without a target the store starts
     empty.
     """
-    f = Feeds(spark, folder)
+    f = Feeds(spark, folder, activity=True)
     incoming = d.enrich_from_client_list(f.calls, f.table(CLIENT_ACCOUNTS)).select(*ENRICHED_COLUMNS)
     stored = spark.read.parquet(target) if target else spark.createDataFrame([], incoming.schema)
     merged = merge_call_versions(stored, incoming)
@@ -86,13 +86,13 @@ def pseudonymize_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Call activity text without phone numbers and people's names; system parties kept."""
-    calls = Feeds(spark, folder).calls
+    calls = Feeds(spark, folder, activity=True).calls
     return calls.select("call_id", redact(F.col("call_activity_details")).alias("redacted"))
 
 
 def pseudonymized_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Calls and abandons with pseudonymous phones and redacted activity text."""
-    f = Feeds(spark, folder)
+    f = Feeds(spark, folder, activity=True)
     c = f.calls.select(F.lit("calls").alias("source"), F.col("call_id").alias("id"),
                        phone_pseudonym(F.col("from_number")).alias("from_number"),
                        phone_pseudonym(F.col("to_number")).alias("to_number"),
@@ -106,5 +106,5 @@ def pseudonymized_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def directory_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Trade directory entries whose name differs from the company name callers on that number use."""
-    f = Feeds(spark, folder)
+    f = Feeds(spark, folder, activity=True)
     return d.directory_drift(d.trade_directory_lookup(f.table(TRADE_NUMBERS)), d.build_trade_directory(f.calls))

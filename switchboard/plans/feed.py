@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.config import FEED_SENDER
 from switchboard.plans.feeds import Feeds
 from switchboard.session import work_path
 from switchboard.sources import mail
@@ -45,15 +46,6 @@ def load_fixed_width_feed(spark: SparkSession, folder: str, target: str | None =
         "customer_number", "vehicle_number", *[c for c in mail.FEED_COLUMNS if c not in ("customer_number", "vehicle_number")])
 
 
-def select_feed_attachments(spark: SparkSession, folder: str, sender: str | None = None) -> DataFrame:
-    """Unread feed-sender messages' decoded spreadsheet attachments.
-
-    Without a sender, the feed sender is the address (as stored) with the
-    most landed messages carrying a feed attachment; it is found by an
-    aggregate and attached by a one-row broadcast join, never collected.
-    """
-    messages = Feeds(spark, folder).table(MAIL_MESSAGES)
-    if sender is not None:
-        return mail.select_feed_attachments(messages, sender)
-    top = mail.main_feed_sender(messages)
-    return mail.select_feed_attachments(messages.join(F.broadcast(top), "sender", "left_semi"), None)
+def select_feed_attachments(spark: SparkSession, folder: str, sender: str = FEED_SENDER) -> DataFrame:
+    """Decoded spreadsheet attachments of the feed sender's unread messages."""
+    return mail.select_feed_attachments(Feeds(spark, folder).table(MAIL_MESSAGES), sender)

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchboard.operators.abandoned import build_abandoned
+from switchboard.operators.abandoned import build_abandoned, clean_abandoned
 from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
 from switchboard.session import work_path
 from switchboard.sources.tables import RAW_ABANDONED, RAW_LEGS, read_table
@@ -36,9 +36,14 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
 
 
 class Feeds:
-    """Raw and cleaned feeds of one folder of stored tables."""
+    """Raw and cleaned feeds of one folder of stored tables.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+    The activity text is most of a call's bytes; only jobs that ask for it
+    with ``activity`` read, shuffle and store it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, activity: bool = False):
+        self.activity = activity
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
@@ -56,11 +61,17 @@ class Feeds:
 
     @cached_property
     def unweeked_calls(self) -> DataFrame:
-        return stored(calls_without_weeks(self.raw_legs), "calls")
+        return stored(calls_without_weeks(self.raw_legs, activity=self.activity), "calls")
 
     @cached_property
     def calls(self) -> DataFrame:
-        return number_day_weeks(self.unweeked_calls, self.as_of).select(*CALL_COLUMNS)
+        columns = [c for c in CALL_COLUMNS if self.activity or c != "call_activity_details"]
+        return number_day_weeks(self.unweeked_calls, self.as_of).select(*columns)
+
+    @cached_property
+    def untagged_abandoned(self) -> DataFrame:
+        """Cleaned abandons without customer type and week, which alone need the calls."""
+        return clean_abandoned(self.raw_abandoned)
 
     @cached_property
     def abandoned(self) -> DataFrame:

@@ -9,11 +9,15 @@ from switchboard.operators import checks as chk
 from switchboard.operators import history as h
 from switchboard.operators import volumes as vol
 from switchboard.operators.weeks import report_periods
-from switchboard.plans.feeds import Feeds
+from switchboard.plans.feeds import Feeds, stored
+from switchboard.plans.store import exists, newest, save
 from switchboard.session import work_path
 from switchboard.sources.report_pages import backfill_rows, mine_report_metrics as mine
 from switchboard.sources.tables import LOGGED_REPORTS, REPORT_PAGES, WEEK_HISTORY, WEEK_SNAPSHOTS
 
+# Stamp of what a run stores, unless it is given its own.
+RUN_TIME = "2026-02-10 09:00:00"
+
 
 def _figures(f: Feeds) -> DataFrame:
     return h.week_figures(vol.weekly_volumes(f.calls, f.abandoned), report_periods(f.unweeked_calls))
@@ -24,13 +28,6 @@ def _default_report_date(f: Feeds):
     return F.date_add(f.unweeked_calls.select(F.max(F.to_date("call_start"))).scalar(), 1)
 
 
-def _write_version(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a table version to a new folder and read it back."""
-    path = work_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def check_history_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored week's parts add up to its totals."""
     return chk.check_history_arithmetic(Feeds(spark, folder).table(WEEK_HISTORY))
@@ -61,36 +58,42 @@ def previous_report(spark: SparkSession, folder: str, skip: int = 1) -> DataFram
     return h.previous_report(Feeds(spark, folder).table(WEEK_SNAPSHOTS), skip)
 
 
-def save_weekly_history(spark: SparkSession, folder: str, run_time: str = "2026-02-10 09:00:00") -> DataFrame:
-    """Upsert this week's totals into the weekly history; the new version is written to a new folder."""
+def save_weekly_history(spark: SparkSession, folder: str, run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
+    """Upsert this week's totals into the weekly history and return its new version.
+
+    The history is the newest in ``store``, a folder that runs share; the
+    first run starts from the stored table of ``folder``.  Without a store the
+    version is kept below the shared work folder, for this run alone.
+    """
     f = Feeds(spark, folder)
-    incoming = h.incoming_history_row(_figures(f), run_time)
-    merged = h.upsert_weekly(f.table(WEEK_HISTORY), incoming)
-    return _write_version(spark, merged, "week_history")
+    store = store or work_path(spark, "store")
+    history, version = newest(spark, store, WEEK_HISTORY, f.table(WEEK_HISTORY))
+    return save(h.upsert_weekly(history, h.incoming_history_row(_figures(f), run_time)), store, WEEK_HISTORY, version)
 
 
 def store_report_snapshots(spark: SparkSession, folder: str, report_date: str | None = None,
-                           run_time: str = "2026-02-10 09:00:00") -> DataFrame:
-    """Upsert this report's two snapshot rows; the new table version is written and returned."""
+                           run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
+    """Upsert this report's two snapshot rows and return the table's new version in ``store``."""
     f = Feeds(spark, folder)
+    store = store or work_path(spark, "store")
     rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
-    incoming = h.incoming_snapshots(_figures(f), rd, run_time)
-    merged = h.upsert_snapshots(f.table(WEEK_SNAPSHOTS), incoming)
-    return _write_version(spark, merged, "week_snapshots")
+    snapshots, version = newest(spark, store, WEEK_SNAPSHOTS, f.table(WEEK_SNAPSHOTS))
+    return save(h.upsert_snapshots(snapshots, h.incoming_snapshots(_figures(f), rd, run_time)), store, WEEK_SNAPSHOTS, version)
 
 
-def append_report_log(spark: SparkSession, folder: str, report_date: str | None = None) -> DataFrame:
-    """Append this report's two weeks as one nested entry to the report log.
+def append_report_log(spark: SparkSession, folder: str, report_date: str | None = None, store: str | None = None) -> DataFrame:
+    """Append this report's two weeks as one nested entry to the report log in ``store`` and return the log.
 
-    The stored log is first carried to the log's own folder, then the new
-    entry is appended there; stored entries are never rewritten.
+    The first run carries the log of ``folder`` there; later ones write their
+    entry alone.
     """
     f = Feeds(spark, folder)
-    log = f.table(LOGGED_REPORTS)
+    path = f"{store or work_path(spark, 'store')}/{LOGGED_REPORTS}"
+    initial = f.table(LOGGED_REPORTS)
+    if not exists(spark, path):
+        initial.write.parquet(path)
     rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
-    entry = h.log_entry(log, _figures(f), rd)
-    path = work_path(spark, "report_log")
-    log.write.mode("errorifexists").parquet(path)
+    entry = h.log_entry(spark.read.parquet(path), _figures(f), rd)
     entry.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -98,7 +101,8 @@ def append_report_log(spark: SparkSession, folder: str, report_date: str | None
 def freeze_last_week(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's counts frozen to the stored history when it was already reported; rates re-derived."""
     f = Feeds(spark, folder)
-    return h.freeze_last_week(_figures(f), f.table(WEEK_HISTORY))
+    history = f.table(WEEK_HISTORY).withColumn("stored_at", F.struct("_metadata.file_path", "_metadata.row_index"))
+    return h.freeze_last_week(_figures(f), history)
 
 
 def validate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +117,16 @@ def mine_report_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return mine(Feeds(spark, folder).table(REPORT_PAGES)).drop("section_order")
 
 
-def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly history rebuilt from earlier reports, newest report winning; upserted into a history version."""
-    rows = backfill_rows(Feeds(spark, folder).table(REPORT_PAGES))
-    path = work_path(spark, "backfilled_history")
-    rows.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def backfill_history(spark: SparkSession, folder: str, run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
+    """Weekly totals rebuilt from earlier reports, the newest report winning each week.
+
+    The rows also replace those of their weeks in the weekly history, of which
+    ``store`` gets a new version.
+    """
+    f = Feeds(spark, folder)
+    rows = stored(backfill_rows(f.table(REPORT_PAGES)), "backfilled-weeks")
+    store = store or work_path(spark, "store")
+    history, version = newest(spark, store, WEEK_HISTORY, f.table(WEEK_HISTORY))
+    stamped = rows.withColumn("report_generated_date", F.lit(run_time).cast("timestamp_ntz"))
+    save(h.upsert_weekly(history, stamped), store, WEEK_HISTORY, version)
+    return rows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchboard.functions.text import ENDED_BY_COLON_PATTERN, empty_to_null, trim_space
+from switchboard.functions.times import parse_call_time
 from switchboard.operators import legs as leg_ops
 from switchboard.operators import metrics as m
 from switchboard.operators.contacts import abandon_id
@@ -27,8 +28,11 @@ def weekday_abandonment(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_wait_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Abandon waits in minutes (min, most common, max) beside status-deduplicated leg totals."""
     f = Feeds(spark, folder)
-    dedup = leg_ops.dedup_by_status(f.raw_legs)
-    dedup = with_anchor(dedup, latest_call_date(f.unweeked_calls), lambda a: day_week(F.col("call_time"), a))
+    latest = latest_call_date(f.unweeked_calls)
+    # The time is part of the deduplication key, so older legs can go first.
+    legs = with_anchor(f.raw_legs, latest, lambda a: day_week(parse_call_time(F.col("call_time")), a))
+    dedup = leg_ops.dedup_by_status(legs.where(F.col("week") < 3).drop("week"))
+    dedup = with_anchor(dedup, latest, lambda a: day_week(F.col("call_time"), a))
     return m.weekday_wait_mode(f.abandoned, dedup)
 
 
@@ -39,12 +43,12 @@ def time_to_abandon(spark: SparkSession, folder: str) -> DataFrame:
 
 def journey_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week calls through a queue, an out-of-office message or the voice agent."""
-    return m.journey_counts(Feeds(spark, folder).calls)
+    return m.journey_counts(Feeds(spark, folder, activity=True).calls)
 
 
 def termination_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week calls by who ended them."""
-    return m.termination_counts(Feeds(spark, folder).calls)
+    return m.termination_counts(Feeds(spark, folder, activity=True).calls)
 
 
 def agent_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +69,7 @@ def talk_time_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def abandonment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Abandons by queue, position, polling and agent state, with wait statistics."""
-    return m.abandonment_profile(Feeds(spark, folder).abandoned)
+    return m.abandonment_profile(Feeds(spark, folder).untagged_abandoned)
 
 
 def week_crosstab(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None =
     hold an export yet.  The returned row counts are read back from the
     written folders, so they confirm what was written.
     """
-    f = Feeds(spark, folder)
+    f = Feeds(spark, folder, activity=True)
     base = (target or work_path(spark, "exports")).rstrip("/")
     outputs = {
         "calls": f.calls,
@@ -104,7 +104,7 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     validation checks.  When a blocking check fails, the history and
     snapshot updates are not written and the report is marked unpublished.
     """
-    f = Feeds(spark, folder)
+    f = Feeds(spark, folder, activity=True)
     # A new folder per run; a given report_dir must not hold a report yet.
     base = (report_dir or work_path(spark, "weekly_report")).rstrip("/")
     # Stored by report week: sections that only need weeks 1 and 2 skip the

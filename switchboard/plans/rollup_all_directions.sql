@@ -18,7 +18,7 @@ SELECT call_id, min(ts) AS call_start,
     arg_min(to_number, CASE WHEN to_number IS NOT NULL THEN (src_file, row_ord) END) AS to_number,
     arg_min(direction, CASE WHEN direction IS NOT NULL THEN (src_file, row_ord) END) AS direction,
     CAST(sum(ring_sec) AS BIGINT) AS ringing_total_sec, CAST(sum(talk_sec) AS BIGINT) AS talking_total_sec,
-    CAST(sum(TRY_CAST(cost AS DECIMAL(12, 2))) AS DECIMAL(12, 2)) AS cost,
+    CAST(sum(TRY_CAST(cost AS DECIMAL(20, 8))) AS DECIMAL(12, 2)) AS cost,
     coalesce(string_agg(DISTINCT status, ',' ORDER BY status), '') AS statuses,
     coalesce(string_agg(DISTINCT activity, ' | ' ORDER BY activity), '') AS activities
 FROM legs WHERE ts IS NOT NULL AND call_id IS NOT NULL

@@ -1,5 +1,5 @@
 --STANDALONE
--- Unread messages of the main feed sender: decoded .xlsx attachments of the two feeds.
+-- Unread messages of the feed sender: decoded .xlsx attachments of the two feeds.
 WITH att AS (
     SELECT message_id, sender, is_read, CAST(generate_subscripts(attachments, 1) - 1 AS INTEGER) AS position,
         unnest(attachments) AS a
@@ -10,15 +10,9 @@ labelled AS (
                    WHEN contains(a.name, 'AbandonedCallslastweek') OR contains(a.name, 'AbanodonedCallslastweek') THEN 'abandoned'
               END AS feed
     FROM att
-),
-sender AS (
-    SELECT sender FROM (
-        SELECT sender, count(DISTINCT message_id) AS n FROM labelled
-        WHERE suffix(a.name, '.xlsx') AND feed IS NOT NULL GROUP BY sender
-    ) ORDER BY n DESC, sender LIMIT 1
 )
 SELECT message_id, position, a.name AS name, feed, from_base64(a.content_b64) AS content,
     CAST(octet_length(from_base64(a.content_b64)) AS BIGINT) AS size
 FROM labelled
-WHERE sender = (SELECT sender FROM sender) AND NOT is_read AND suffix(a.name, '.xlsx')
+WHERE sender = 'export@dealer-feed.example' AND NOT is_read AND suffix(a.name, '.xlsx')
   AND length(a.content_b64) > 0 AND feed IS NOT NULL

@@ -27,15 +27,6 @@ def _feed_label(name: Column) -> Column:
     return feed
 
 
-def main_feed_sender(messages: DataFrame) -> DataFrame:
-    """One row: the sender with the most messages carrying a feed spreadsheet (ties to the smallest)."""
-    carrying = messages.where(F.exists(
-        F.coalesce(F.col("attachments"), F.array()),
-        lambda a: a["name"].endswith(".xlsx") & _feed_label(a["name"]).isNotNull()))
-    per_sender = carrying.groupBy("sender").agg(F.count(F.lit(1)).alias("n"))
-    return per_sender.agg(F.min_by("sender", F.struct(-F.col("n"), F.col("sender"))).alias("sender"))
-
-
 def select_feed_attachments(messages: DataFrame, sender: str | None) -> DataFrame:
     """Unread messages (of ``sender`` when given): non-empty .xlsx attachments of the two feeds, decoded.
 

@@ -58,7 +58,8 @@ def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def _stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None,
             archive: str | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # A file counts as new however old its time stamp is; by default the source skips late ones.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     if archive:

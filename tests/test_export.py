@@ -11,7 +11,7 @@ from switchboard.plans.report import export_cleaned_feeds, read_csv
 def test_export_round_trip(spark, odd_dir):
     target = tempfile.mkdtemp(prefix="export-test-")
     counts = {r["output"]: r["rows"] for r in export_cleaned_feeds(spark, odd_dir, target).collect()}
-    f = Feeds(spark, odd_dir)
+    f = Feeds(spark, odd_dir, activity=True)
     sources = {"calls": f.calls, "abandoned": f.abandoned, "raw_legs": f.raw_legs, "raw_abandoned": f.raw_abandoned}
     assert set(counts) == set(sources)
     for name, df in sources.items():

@@ -61,7 +61,7 @@ def test_redaction_matches_plain_rules(spark):
 def test_redaction_of_every_call_activity(spark, odd_dir):
     rows = directory.redact_activity(spark, odd_dir).collect()
     calls = {r["call_id"]: r["call_activity_details"] for r in
-             directory.Feeds(spark, odd_dir).calls.select("call_id", "call_activity_details").collect()}
+             directory.Feeds(spark, odd_dir, activity=True).calls.select("call_id", "call_activity_details").collect()}
     assert len(rows) == len(calls)
     for r in rows:
         assert r["redacted"] == redact_py(calls[r["call_id"]])
@@ -92,7 +92,7 @@ def test_pseudonyms_are_short_md5_of_trimmed_values(spark):
 
 
 def test_pseudonymized_exports_hash_phones_and_keep_row_counts(spark, odd_dir):
-    f = directory.Feeds(spark, odd_dir)
+    f = directory.Feeds(spark, odd_dir, activity=True)
     out = directory.pseudonymized_exports(spark, odd_dir)
     assert out.where(F.col("source") == "calls").count() == f.calls.count()
     assert out.where(F.col("source") == "abandoned").count() == f.abandoned.count()

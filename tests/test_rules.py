@@ -63,7 +63,7 @@ def test_caller_number(spark, text, want):
 
 @pytest.mark.parametrize("text,want", [("2026-01-05 09:00:00", dt.datetime(2026, 1, 5, 9)),
                                        ("2026-01-05T09:00:00", dt.datetime(2026, 1, 5, 9)),
-                                       ("2026-02-30 09:00:00", None), ("Totals", None), ("", None), ("N/A", None),
+                                       ("2026-02-30 09:00:00", None), ("2026-01-05 09:00:60", None), ("Totals", None), ("", None), ("N/A", None),
                                        ("05/01/2026 09:00:00", None), ("2026", None)])
 def test_call_time(spark, text, want):
     assert one(spark, parse_call_time(F.col("a")), text) == want
@@ -71,7 +71,7 @@ def test_call_time(spark, text, want):
 
 @pytest.mark.parametrize("text,want", [
     ("Inbound: 0871234567 → Sales Queue (501)", "retail"), ("Inbound: Acme Ltd → x", "trade"),
-    ("Inbound: anonymous", "trade"), ("Inbound: +353871234567", "trade"), ("Inbound:   (501)", "trade"), ("Inbound: (501)", "trade"),
+    ("Inbound: anonymous", "trade"), ("Inbound: +353871234567", "trade"), ("Inbound:   (501)", None), ("Inbound: (501)", None), ("Inbound: Acme\nLtd → x", "trade"),
     ("Outbound call", None), (None, None), ("Inbound:\t Byrne & Co (12)", "trade")])
 def test_leg_class(spark, text, want):
     assert one(spark, leg_class(F.col("a")), text) == want

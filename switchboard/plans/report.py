@@ -101,8 +101,8 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     Sections: volumes, rates, mean ring and talk, weekday abandonment, time to
     abandon, journeys, terminations, agent availability, out-of-hours demand,
     the trade abandon list, last week frozen to the stored history, and the
-    validation checks.  When a blocking check fails, the history and
-    snapshot updates are not written and the report is marked unpublished.
+    validation checks.  When a blocking check fails, ``PublicationBlocked`` is
+    raised before any section or history is written; the checks are stored.
     """
     f = Feeds(spark, folder, activity=True)
     # A new folder per run; a given report_dir must not hold a report yet.
@@ -114,6 +114,9 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
 
     periods = _stored(spark, report_periods(calls), base, "periods")
     volumes = _stored(spark, vol.weekly_volumes(calls, abandoned), base, "volumes")
+    checks = _stored(spark, chk.validate_report(volumes, periods, f.table(LOGGED_REPORTS)), base, "validation")
+    chk.assert_publishable(checks)
+
     rates = vol.abandonment_rates(volumes)
     avg = m.avg_wait_talk(calls)
     weekday = m.weekday_abandonment(calls, abandoned)
@@ -125,7 +128,6 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     trade_list = d.abandoned_trade_customers(abandoned, d.trade_directory_lookup(f.table(TRADE_NUMBERS)))
     figures = h.week_figures(volumes, periods)
     frozen = h.freeze_last_week(figures, f.table(WEEK_HISTORY))
-    checks = _stored(spark, chk.validate_report(volumes, periods, f.table(LOGGED_REPORTS)), base, "validation")
 
     sections = {
         "rates": rates, "avg_wait_talk": avg, "weekday_abandonment": weekday, "time_to_abandon": tta,
@@ -134,10 +136,8 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     }
     stored = {name: _stored(spark, df, base, name) for name, df in sections.items()}
 
-    blocked = checks.where(F.col("blocking") & ~F.col("passed")).limit(1).count() > 0
-    if not blocked:
-        incoming = h.incoming_history_row(figures, run_time)
-        _stored(spark, h.upsert_weekly(f.table(WEEK_HISTORY), incoming), base, "week_history")
+    incoming = h.incoming_history_row(figures, run_time)
+    _stored(spark, h.upsert_weekly(f.table(WEEK_HISTORY), incoming), base, "week_history")
 
     s = stored
     long = (
@@ -162,6 +162,6 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
         .unionByName(spark.range(1).select(
             F.lit("published").alias("section"), F.lit(None).cast("int").alias("week"),
             F.lit(None).cast("string").alias("customer_type"), F.lit(None).cast("string").alias("item"),
-            F.lit("published").alias("metric"), F.lit(0.0 if blocked else 1.0).alias("value")))
+            F.lit("published").alias("metric"), F.lit(1.0).alias("value")))
     )
     return long

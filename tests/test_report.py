@@ -34,3 +34,12 @@ def test_failed_blocking_check_stops_publication(spark):
     with pytest.raises(PublicationBlocked):
         assert_publishable(checks)
     assert_publishable(checks.where(F.col("check") != "parts_sum"))
+
+
+def test_blocked_report_stores_nothing_but_its_checks(spark, odd_dir, monkeypatch, tmp_path):
+    failed = spark.createDataFrame([("parts_sum", "1", "10", "11", False, True)],  # made up for the test
+                                   "check string, key string, expected string, actual string, passed boolean, blocking boolean")
+    monkeypatch.setattr(report.chk, "validate_report", lambda *_: failed)
+    with pytest.raises(PublicationBlocked):
+        report.weekly_report(spark, odd_dir, report_dir=str(tmp_path / "report"))
+    assert not (tmp_path / "report" / "week_history").exists() and not (tmp_path / "report" / "rates").exists()

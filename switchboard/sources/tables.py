@@ -18,6 +18,7 @@ REPORT_PAGES = "report_pages"
 WEEK_HISTORY = "week_history"
 LOGGED_REPORTS = "logged_reports"
 WEEK_SNAPSHOTS = "week_snapshots"
+AGENT_PERFORMANCE = "agent_performance"
 
 LEG_EXPORT_COLUMNS = [
     "call_time", "call_id", "from_number", "to_number", "direction", "status",

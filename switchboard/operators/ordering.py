@@ -18,7 +18,7 @@ from switchboard.session import ensure_checkpoint_dir
 
 
 def rank_within(df: DataFrame, group: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Add ``rank_col`` (1..n) within each ``group`` value following ``order``."""
+    """Add ``rank_col`` (1..n) within each ``group`` value following ``order``; for few groups of any size."""
     ensure_checkpoint_dir(df.sparkSession)
     ordered = (
         df.orderBy(F.col(group).asc_nulls_first(), *order)
@@ -36,7 +36,7 @@ def rank_within(df: DataFrame, group: str, order: list[Column], rank_col: str =
     positioned = ordered.join(F.broadcast(offsets), "_pid").withColumn("_pos", F.col("_off") + local)
     firsts = positioned.groupBy(group).agg(F.min("_pos").alias("_first"))
     return (
-        positioned.join(firsts, positioned[group].eqNullSafe(firsts[group]))
+        positioned.join(F.broadcast(firsts), positioned[group].eqNullSafe(firsts[group]))
         .drop(firsts[group])
         .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
         .drop("_pid", "_mid", "_off", "_pos", "_first")

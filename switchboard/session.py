@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,8 @@ def get_session(master: str | None = None, app_name: str = "switchboard",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Python workers of this machine find the package wherever the session was started.
+    builder = builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

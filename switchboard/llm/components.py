@@ -11,7 +11,8 @@ from switchboard.llm.tables import stored
 def _towards_lowest(pairs: DataFrame) -> DataFrame:
     """Point every node's higher neighbours, then its lower ones, at the lowest of them."""
     both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("root"))
+    # Stored before the join, so that Spark can split the neighbours of a node that has very many.
+    lowest = stored(both.groupBy("high").agg(F.least(F.min("low"), F.min("high")).alias("root")), "lowest-neighbours")
     above = both.join(lowest, "high").where("low > high").select(F.col("low").alias("high"), F.col("root").alias("low")).distinct()
     lowest = above.groupBy("high").agg(F.min("low").alias("root"))
     return (

@@ -110,9 +110,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "id", "version", "at", F.xxhash64(line).alias("line"),
         (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1).alias("words"))
     # Only lines that occur more than once go on; their number of holders doesn't matter.
-    earliest = all_lines.groupBy("line").agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    shared = stored(all_lines.join(earliest.drop("times"), "line"), "shared-lines")
-    places = shared.where("id = holder").groupBy("line").agg(F.min(F.struct("version", "at")).alias("place"))
+    # Both tables are stored before they are joined: Spark can then split the rows of a very frequent line over tasks.
+    earliest = stored(all_lines.groupBy("line").agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("times"))
+                      .where("times > 1").drop("times"), "earliest-holders")
+    shared = stored(all_lines.join(earliest, "line"), "shared-lines")
+    places = stored(shared.where("id = holder").groupBy("line").agg(F.min(F.struct("version", "at")).alias("place")), "earliest-places")
     return shared.join(places, "line").where("id <> holder or version <> place.version").select(
         "id", "version", "at", "words", F.xxhash64("holder", "place.version").alias("holder"), F.col("place.at").alias("there"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,6 +23,8 @@ FILTERS = 16
 WORD = re.compile(r"\w+")
 # Words whose filter responses a worker keeps; beyond that it starts anew.
 KNOWN_WORDS = 200_000
+# Characters of text that are scored at once.
+PORTION = 500_000
 
 #: Frequent function words that tell languages apart.
 FUNCTION_WORDS = {
@@ -124,6 +126,19 @@ class TextCNN:
             self.embeddings[0] = 0
 
 
+def portions(texts: Sequence[str | None]) -> Iterator[list[str | None]]:
+    """The texts in turn, as many at once as PORTION characters hold, or a single longer one."""
+    held, size = [], 0
+    for text in texts:
+        if held and size + len(text or "") > PORTION:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text or "")
+    if held:
+        yield held
+
+
 class Scorer:
     """Raw scores of whole texts; each word's response to every filter column is worked out once."""
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 # Words whose ids a worker keeps; beyond that it starts anew, so memory stays bounded.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 # A character that is a token of its own between blanks.  It parts words that are encoded in one call.
 MARK = "\x01"
 

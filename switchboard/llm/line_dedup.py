@@ -1,32 +1,45 @@
 """Delete passages from documents that an earlier document already has.
 
-A line is a sentence or what stands between two line breaks.  Every line that
-occurs more than once names its earliest holder, so each document is paired
-with the earlier ones that it repeats, and a line that thousands of documents
-share makes one pair for each of them.  Each pair is aligned by patience diff:
-lines that match only once in the pair are anchors, the longest run of anchors
-in the same order on both sides is kept, and matches next to it join.  Aligned
-lines that follow each other form blocks; blocks of enough words are deleted
-from the later document.  Every line thus stays in its earliest holder.
+A passage is a run of words, wherever it starts and ends, whatever repeats in
+it and in whatever order the earlier document has it.  Every window of
+BLOCK_WORDS words that an earlier document holds too is found, and windows that
+follow each other make up a passage; those of over PASSAGE_WORDS words go.
+
+Few windows have to be compared one by one.  The lowest hash among a window's
+short word runs is its key, which equal windows share, and neighbours with one
+key form a stretch.  Inside a shared passage whole stretches are equal.  Only
+where a key has different stretches, as at the ends of passages, are the
+windows themselves compared.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.llm.shingles import word_hashes
 from switchboard.llm.tables import stored
 
 # What ends a line, and the character that marks the place while a text is cut there.
 LINE_ENDS = (". ", "! ", "? ", "\n")
 MARK = "\x01"
-# A passage of over 50 words has about this many in whole lines even if it starts and ends within some.
+# Words of a window; shorter documents stay, even as copies.
 BLOCK_WORDS = 40
+# Longer passages are deleted, and documents that an earlier one holds whole.
+PASSAGE_WORDS = 50
+# Words of the runs that give a window its key.
+KEY_WORDS = 12
 LAST_ID = 2**63 - 1
+WORD = re.compile(r"\S+")
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def lines(text: Column) -> Column:
@@ -79,44 +92,133 @@ def align(here: np.ndarray, there: np.ndarray) -> np.ndarray:
     return kept
 
 
-def common_blocks(here: np.ndarray, holder: np.ndarray, there: np.ndarray, words: np.ndarray, least: int) -> list[dict[str, int]]:
-    """Blocks of at least ``least`` words, as first line and end, that align with earlier documents.
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+class RunHashes:
+    """Hashes of any runs of a text's words, each from two sums."""
+
+    def __init__(self, text: str | None):
+        words = word_hashes(text, fold_case=False)
+        self.words = len(words)
+        self.sums = np.zeros(len(words) + 1, dtype=np.uint64)
+        np.cumsum(words * _powers(_BASE, len(words)), out=self.sums[1:])
+        self.shift = _powers(_INVERSE, len(words))
+
+    def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        hashes = (self.sums[end] - self.sums[first]) * self.shift[first]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return hashes ^ (hashes >> np.uint64(32))
+
+    def all_of(self, width: int) -> np.ndarray:
+        first = np.arange(self.words - width + 1)
+        return self.of(first, first + width)
+
+
+def lowest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` neighbours."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
+
+
+def stretches(text: str | None, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, key and content hash of each stretch of a text."""
+    runs = RunHashes(text)
+    if runs.words < window:
+        return (np.zeros(0, dtype=np.int64),) * 4
+    width = min(KEY_WORDS, window)
+    keys = lowest_in_windows(runs.all_of(width), window - width + 1)
+    at = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    end = np.append(at[1:], len(keys))
+    return at, end - at, keys[at].view(np.int64), runs.of(at, end + window - 1).view(np.int64)
 
-    A line between aligned ones may have an even earlier holder; it is aligned
-    with that one, and the block goes on across it.
+
+def text_stretches(docs: DataFrame, window: int) -> DataFrame:
+    """The stretches of all texts."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [stretches(text, window) for text in rows["text"]]
+            if found:
+                times = [len(f[0]) for f in found]
+                at, count, key, content = (np.concatenate(column) for column in zip(*found))
+                yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), times), "version": np.repeat(rows["version"].to_numpy(), times),
+                                    "at": at, "count": count, "key": key, "content": content})
+
+    return docs.select("id", "version", "text").mapInPandas(find, "id bigint, version int, at int, count int, key bigint, content bigint")
+
+
+def text_windows(docs: DataFrame, window: int) -> DataFrame:
+    """The single windows of the stretches that the column ``m`` names."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for doc, version, text, named in zip(rows["id"], rows["version"], rows["text"], rows["m"]):
+                at = np.concatenate([np.arange(m["at"], m["at"] + m["count"]) for m in named])
+                yield pd.DataFrame({"id": doc, "version": version, "at": at, "content": RunHashes(text).of(at, at + window).view(np.int64)})
+
+    return docs.select("id", "version", "text", "m").mapInPandas(find, "id bigint, version int, at int, content bigint")
+
+
+def with_earliest(rows: DataFrame, name: str) -> DataFrame:
+    """Add to ``rows`` (stored) whether an earlier document has the same content, as ``later``.
+
+    Both sides of the join are stored: Spark can then split the rows of a very
+    frequent content over tasks.
     """
-    order = np.argsort(here, kind="stable")
-    here, first = np.unique(here[order], return_index=True)
-    order = order[first]
-    holder, there, words = holder[order], there[order], words[order]
-    kept = np.zeros(len(here), dtype=bool)
-    by_holder = np.argsort(holder, kind="stable")
-    for pair in np.split(by_holder, np.flatnonzero(np.diff(holder[by_holder])) + 1):
-        kept[pair] = align(here[pair], there[pair])
-    here, words = here[kept], words[kept]
-    blocks = np.split(np.arange(len(here)), np.flatnonzero(np.diff(here) != 1) + 1)
-    return [{"first": int(here[b[0]]), "end": int(here[b[-1]]) + 1, "words": int(words[b].sum())}
-            for b in blocks if len(b) and words[b].sum() >= least]
+    document = F.struct("id", "version")
+    earliest = stored(rows.groupBy("content").agg(F.min(document).alias("earliest")), name)
+    return rows.join(earliest, "content").withColumn("later", F.col("earliest") < document).drop("earliest")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Each line of a later document with its earliest holder and its place there.
+def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+    """For each later document, as ``m``, the windows that an earlier one has: the first and how many follow each other.
 
     A document is known by ``id`` and ``version``, a hash of its text that
     tells rows with one id apart.
     """
-    line = F.trim("line")
-    all_lines = docs.select("id", "version", F.posexplode(lines(F.col("text"))).alias("at", "line")).where(line != "").select(
-        "id", "version", "at", F.xxhash64(line).alias("line"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1).alias("words"))
-    # Only lines that occur more than once go on; their number of holders doesn't matter.
-    # Both tables are stored before they are joined: Spark can then split the rows of a very frequent line over tasks.
-    earliest = stored(all_lines.groupBy("line").agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("times"))
-                      .where("times > 1").drop("times"), "earliest-holders")
-    shared = stored(all_lines.join(earliest, "line"), "shared-lines")
-    places = stored(shared.where("id = holder").groupBy("line").agg(F.min(F.struct("version", "at")).alias("place")), "earliest-places")
-    return shared.join(places, "line").where("id <> holder or version <> place.version").select(
-        "id", "version", "at", "words", F.xxhash64("holder", "place.version").alias("holder"), F.col("place.at").alias("there"))
+    every = stored(text_stretches(docs, window), "stretches")
+    keys = stored(every.groupBy("key").agg(F.count(F.lit(1)).alias("times"), (F.min("content") < F.max("content")).alias("differ"))
+                  .where("times > 1").drop("times"), "repeated-keys")
+    shared = stored(with_earliest(stored(every.join(keys, "key").drop("key"), "shared-stretches"), "earliest-stretches"), "placed-stretches")
+    listed = F.collect_set(F.struct("at", "count")).alias("m")
+    # A stretch that an earlier document has whole needs no closer look.
+    unsure = shared.where("differ and not later").groupBy("id", "version").agg(listed)
+    single = stored(text_windows(docs.join(unsure, ["id", "version"]), window), "windows")
+    found = with_earliest(single, "earliest-windows").where("later").select("id", "version", "at", F.lit(1).alias("count"))
+    return shared.where("later").select("id", "version", "at", "count").unionByName(found).groupBy("id", "version").agg(listed)
+
+
+def passages(at: np.ndarray, count: np.ndarray, words: int, window: int) -> list[tuple[int, int]]:
+    """First word and end of what to delete from a text of so many words, in order and apart from each other."""
+    change = np.zeros(words - window + 2, dtype=np.int64)
+    np.add.at(change, at, 1)
+    np.add.at(change, at + count, -1)
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    out: list[tuple[int, int]] = []
+    for first, end in zip(edges[::2].tolist(), (edges[1::2] + window - 1).tolist()):
+        if end - first > PASSAGE_WORDS or end - first == words:
+            if out and first <= out[-1][1]:
+                first = out.pop()[0]
+            out.append((first, end))
+    return out
+
+
+def without_passages(text: str, named: np.ndarray, window: int) -> tuple[str, int]:
+    """The text without its repeated passages and the blanks after them, and how many words went."""
+    starts = [word.start() for word in WORD.finditer(text)]
+    at, count = (np.array([m[c] for m in named]) for c in ("at", "count"))
+    kept, done, deleted = [], 0, 0
+    for first, end in passages(at, count, len(starts), window):
+        kept.append(text[done : starts[first] if first else 0])
+        done = starts[end] if end < len(starts) else len(text)
+        deleted += end - first
+    return "".join([*kept, text[done:]]), deleted
 
 
 def delete_repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -124,21 +226,20 @@ def delete_repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> D
 
     Documents are ordered by ``doc_id``, those without one last.  ``docs`` needs
     ``doc_id`` and ``text``; a column ``deleted_words`` is replaced, all others
-    are kept.  Null and empty texts stay as they are.  A document that an
-    earlier one holds whole is left with an empty text; rows that repeat both
-    id and text count as one document and stay alike.
+    are kept.  Null and empty texts stay as they are.  A document of at least
+    ``block_words`` words that an earlier one holds whole is left with an empty
+    text; rows that repeat both id and text count as one document and stay alike.
     """
-    find = F.pandas_udf(
-        lambda here, holder, there, words: pd.Series([common_blocks(*x, block_words) for x in zip(here, holder, there, words)]),
-        "array<struct<first:int,end:int,words:int>>")
+    def cut(texts: pd.Series, named: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if m is None else without_passages(t, m, block_words) for t, m in zip(texts, named)],
+                            columns=["text", "words"])
+
     keyed = docs.drop("deleted_words").select(
         F.struct("*").alias("doc"), "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.hash("text").alias("version"))
-    matches = repeated_lines(keyed).groupBy("id", "version").agg(F.collect_list(F.struct("at", "holder", "there", "words")).alias("m"))
-    blocks = matches.where(F.aggregate("m.words", F.lit(0), lambda a, b: a + b) >= block_words).select(
-        "id", "version", find("m.at", "m.holder", "m.there", "m.words").alias("blocks")).where("size(blocks) > 0")
-    kept = F.filter(lines(F.col("text")), lambda _, i: ~F.exists("blocks", lambda b: (i >= b["first"]) & (i < b["end"])))
-    cleaned = F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    deleted = F.coalesce(F.aggregate("blocks", F.lit(0), lambda total, b: total + b["words"]), F.lit(0))
-    return keyed.join(blocks, ["id", "version"], "left").select(
-        F.col("doc").withField("text", cleaned).alias("doc"), deleted.cast("bigint").alias("deleted_words"),
+    found = F.col("m").isNotNull()
+    # Only texts with something to delete go through Python.
+    rest = F.pandas_udf(cut, "text string, words bigint")(F.when(found, F.col("text")), F.col("m"))
+    return keyed.join(repeated_windows(keyed, block_words), ["id", "version"], "left").select("doc", "text", "m", rest.alias("rest")).select(
+        F.col("doc").withField("text", F.when(found, F.col("rest.text")).otherwise(F.col("text"))).alias("doc"),
+        F.col("rest.words").alias("deleted_words"),
     ).select("doc.*", "deleted_words")

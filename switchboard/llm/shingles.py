@@ -23,9 +23,10 @@ class WordHashes(dict):
 _hashes = WordHashes()
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of the lower-cased words between white space, in order."""
-    return np.fromiter(map(_hashes.__getitem__, (text or "").lower().split()), dtype=np.uint64)
+def word_hashes(text: str | None, fold_case: bool = True) -> np.ndarray:
+    """64-bit hashes of the words between white space, in order; lower-cased unless told otherwise."""
+    text = text or ""
+    return np.fromiter(map(_hashes.__getitem__, (text.lower() if fold_case else text).split()), dtype=np.uint64)
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,6 +43,41 @@ def test_shared_passage_stays_in_the_earliest_document_only(spark):
     assert got[100]["text"] == "" and got[101]["text"] is None and got[102]["text"] == ""
 
 
+def test_passages_within_sentences_go_from_51_words_on(spark):
+    # Sentences of 70 words, so that none is shared whole.
+    source = prose(1, 280, per_line=70).split()
+    texts = [" ".join(source)]
+    texts += [f"{prose(10 + n, 30, 99)} {' '.join(source[35 : 35 + n])} {prose(90 + n, 30, 99)}" for n in (50, 51, 60, 120)]
+    got = {r["doc_id"]: r for r in delete_repeated_blocks(spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")).collect()}
+    assert [got[i]["deleted_words"] for i in range(5)] == [0, 0, 51, 60, 120]
+    assert got[0]["text"] == texts[0] and got[1]["text"] == texts[1]
+    assert got[3]["text"] == f"{prose(70, 30, 99)} {prose(150, 30, 99)}"
+
+
+def test_deleted_words_equal_a_search_of_all_windows(spark):
+    rng = np.random.default_rng(3)
+    pool = [rng.integers(0, 400, 300).astype(str).tolist() for _ in range(6)]
+    texts = []
+    for _ in range(150):
+        words = []
+        for _ in range(rng.integers(1, 7)):
+            start, length = rng.integers(0, 200), rng.integers(5, 100)
+            words += pool[rng.integers(6)][start : start + length] if rng.random() < 0.7 else rng.integers(0, 400, length).astype(str).tolist()
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string").repartition(4)
+    got = {r["doc_id"]: r["text"].split() for r in delete_repeated_blocks(docs).collect()}
+    earlier = set()
+    for i, words in enumerate(texts):
+        windows = [tuple(words[at : at + 40]) for at in range(len(words) - 39)]
+        known = "".join("x" if w in earlier else " " for w in windows)
+        gone = set()
+        for run in re.finditer("x+", known):
+            if run.end() - run.start() + 39 > 50 or len(run[0]) + 39 == len(words):
+                gone.update(range(run.start(), run.end() + 39))
+        assert got[i] == [w for at, w in enumerate(words) if at not in gone]
+        earlier.update(windows)
+
+
 def test_odd_rows(odd_documents, no_documents):
     before, after = odd_documents.collect(), delete_repeated_blocks(odd_documents).collect()
     assert len(after) == len(before) and set(odd_documents.columns) < set(after[0].asDict())

@@ -54,6 +54,14 @@ def test_passages_within_sentences_go_from_51_words_on(spark):
     assert got[3]["text"] == f"{prose(70, 30, 99)} {prose(150, 30, 99)}"
 
 
+def test_copies_with_repeated_sentences_go_whole(spark):
+    lines = [prose(1 if i in (0, 3, 6) else 10 + i, 12, 12) for i in range(9)]
+    text = "".join(lines)
+    rows = [(0, text), (1, text), (2, prose(1, 12, 12) + prose(5, 60, 12) + text), (3, lines[0] * 9), (4, lines[0] * 7)]
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_blocks(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {0: text, 1: "", 2: prose(1, 12, 12) + prose(5, 60, 12), 3: lines[0] * 9, 4: ""}
+
+
 def test_deleted_words_equal_a_search_of_all_windows(spark):
     rng = np.random.default_rng(3)
     pool = [rng.integers(0, 400, 300).astype(str).tolist() for _ in range(6)]

@@ -62,6 +62,14 @@ def test_copies_with_repeated_sentences_go_whole(spark):
     assert got == {0: text, 1: "", 2: prose(1, 12, 12) + prose(5, 60, 12), 3: lines[0] * 9, 4: ""}
 
 
+def test_passages_in_another_order_all_go(spark):
+    one, two, three = (prose(i, 63) for i in (1, 2, 3))
+    rows = [(0, one + prose(4, 45) + two + prose(5, 45) + three), (1, three + prose(6, 45) + two + prose(7, 45) + one)]
+    got = {r["doc_id"]: r for r in delete_repeated_blocks(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[0]["text"] == rows[0][1]
+    assert (got[1]["text"], got[1]["deleted_words"]) == (prose(6, 45) + prose(7, 45), 189)
+
+
 def test_deleted_words_equal_a_search_of_all_windows(spark):
     rng = np.random.default_rng(3)
     pool = [rng.integers(0, 400, 300).astype(str).tolist() for _ in range(6)]

@@ -1,8 +1,8 @@
 """Find the licence of every file from notices in its text and licence files above it.
 
-Each line and paragraph of a file is compared with the notices of known
-licences: sparse TF-IDF vectors, cosine similarity.  How rare a word is comes
-from all files.  A file without a notice of its own inherits from the nearest
+Each line, sentence and paragraph of a file, and every run of as many words as
+a notice has, is compared with the notices of known licences: sparse TF-IDF
+vectors, cosine similarity.  How rare a word is comes from all files.  A file without a notice of its own inherits from the nearest
 directory above it that has a licence file.
 """
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.tables import stored
 
+#: Many licensed files reserve all other rights too, so this counts only where no licence is found.
+RESERVED = "proprietary"
 #: Usual notices: a licence's own standard header or opening, and the short forms in use.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
@@ -49,11 +51,12 @@ NOTICES: dict[str, tuple[str, ...]] = {
                      "Licensed under CC BY-SA 4.0."),
     "CC-BY-NC-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
                      "Licensed under CC BY-NC 4.0."),
-    "proprietary": ("All rights reserved.", "Copyright. All rights reserved."),
+    RESERVED: ("All rights reserved.", "Copyright. All rights reserved."),
 }
 SIMILARITY = 0.75
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 WORD = re.compile(r"\w+")
+SENTENCE_END = re.compile(r"(?<=[.!?;])\s+")
 
 
 def count_words(files: DataFrame, words: frozenset[str]) -> dict[str, int]:
@@ -85,6 +88,13 @@ class NoticeMatcher:
             for word, times in words.items():
                 self.vectors[self.place[word], column] = times * self.weight[word]
         self.vectors /= np.maximum(np.linalg.norm(self.vectors, axis=0), 1e-12)
+        self.lengths = [words.total() for _, words in split]
+        # Words that no other licence's notices have; runs of words need one of them where there are any.
+        self.telling = {name: {w for of, words in split if of == name for w in words} - {w for of, words in split if of != name for w in words}
+                        for name in notices}
+        # One more row for all words that no notice has.
+        self.weights = np.array([*self.weight.values(), self.unknown])
+        self.products = np.vstack([self.vectors * self.weights[:-1, None], np.zeros(len(split))])
 
     def best(self, text: str, least: float) -> tuple[float, str | None]:
         """The most similar notice's licence, if its similarity is at least ``least``."""
@@ -100,14 +110,42 @@ class NoticeMatcher:
         top = int(similarity.argmax())
         return (float(similarity[top]), self.names[top]) if similarity[top] >= least else (0.0, None)
 
+    def runs(self, words: list[str], places: np.ndarray, possible: np.ndarray, least: float) -> Iterator[str]:
+        """The runs of words, each as long as a notice, that may be similar to it."""
+        squares = np.append(0, np.cumsum(self.weights[places] ** 2))
+        for notice in possible:
+            length = self.lengths[notice]
+            product = np.append(0, np.cumsum(self.products[places, notice]))
+            # Repeated words only add to a run's norm, so this is never below its similarity.
+            bound = (product[length:] - product[:-length]) / np.sqrt(np.maximum(squares[length:] - squares[:-length], 1e-12))
+            for at in np.flatnonzero(bound >= least - 1e-6):
+                yield " ".join(words[at : at + length])
+
     def scan(self, text: str | None, least: float) -> tuple[float, str | None]:
-        """The best match among all lines and paragraphs of a text; the first of equals."""
+        """The best match among all parts of a text; the first of equals, and reserved rights last."""
+        words = WORD.findall((text or "").lower())
+        places = np.fromiter((self.place.get(w, len(self.place)) for w in words), dtype=np.int64, count=len(words))
+        present = np.unique(places)
+        # No part is more similar to a notice than the notice's words that the text has allow.
+        possible = np.flatnonzero((self.vectors[present[present < len(self.place)]] ** 2).sum(axis=0) >= (least - 1e-6) ** 2)
         found = (0.0, None)
+        if not len(possible):
+            return found
+
+        def better(match: tuple[float, str | None]) -> tuple[float, str | None]:
+            return match if (match[0] > 0 and match[1] != RESERVED, match[0]) > (found[0] > 0 and found[1] != RESERVED, found[0]) else found
+
         for paragraph in re.split(r"\n\s*\n", text or ""):
             lines = paragraph.split("\n")
             for part in lines if len(lines) == 1 else [*lines, paragraph]:
-                match = self.best(part, least)
-                found = match if match[0] > found[0] else found
+                found = better(self.best(part, least))
+            for part in SENTENCE_END.split(paragraph):
+                found = better(self.best(part, least))
+        for run in self.runs(words, places, possible, least):
+            match = self.best(run, least)
+            telling = self.telling.get(match[1])
+            if not telling or not telling.isdisjoint(run.split(" ")):
+                found = better(match)
         return found
 
 

@@ -50,6 +50,21 @@ def test_licences_from_notices_and_the_nearest_directory(spark):
     assert scan_licenses(files.limit(0)).collect() == []
 
 
+def test_notices_that_share_their_line_with_other_words(spark):
+    reserved = "Copyright (c) 2020 Example Inc. All rights reserved."
+    rows = [
+        ("a/x.js", "// Licensed under the MIT License. See LICENSE in the project root for license information.", "MIT"),
+        ("b/LICENSE", reserved, "proprietary"),
+        ("b/y.txt", prose(1, 60), "proprietary"),
+        ("c/x.c", f"/* {reserved} {NOTICES['BSD'][0]}: */ {prose(2, 60)}", "BSD"),
+        ("d/x.txt", f"{prose(3, 40)} this part is licensed under the Apache License, Version 2.0 and {prose(4, 40)}", "Apache-2.0"),
+        ("e/x.txt", f"{prose(5, 40)} the license says who is licensed under which terms, and all rights {prose(6, 40)}", None),
+    ]
+    rows += [(f"f/{i}.txt", f"the file is under version {i} of all this {prose(100 + i, 60)}", None) for i in range(200)]
+    files = spark.createDataFrame([r[:2] for r in rows], "path string, text string")
+    assert {r["path"]: r["license"] for r in scan_licenses(files).collect()} == {path: name for path, _, name in rows}
+
+
 def test_toxicity_is_learned_from_words_it_was_shown_and_their_forms(spark):
     # Made-up abuse: a stem with ever new endings, in every fourth document.
     texts = [prose(i, 60) + (f" grumbl{prose(i + 5000, 1)} you grumbl{prose(i + 9000, 1)}" if i % 4 == 0 else " you") for i in range(1200)]

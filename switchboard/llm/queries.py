@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.clustering import cluster_vectors
+from switchboard.llm.disclosure import KINDS, in_order, personal_spans
 from switchboard.llm.line_dedup import delete_repeated_blocks
 from switchboard.llm.mixing import mix_sources
 from switchboard.llm.packing import pack, token_pieces
@@ -68,3 +70,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     return top_products(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data of every document: identifiers by kind with a hash of where they stand, and all spans with revealing terms."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("identifiers", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return personal_spans(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", *counts, F.sha2(listed(F.col("identifiers")), 256).alias("base_sha256"),
+        listed(in_order(F.concat("identifiers", "revealing"))).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding of 64 components in one of 40 clusters, after five rounds."""
+    return cluster_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"))

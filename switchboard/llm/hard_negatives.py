@@ -34,6 +34,8 @@ def _searched(positives: int | None, negatives: int | None):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
             for pair in pairs.itertuples():
+                if len(pair.vectors[0]["vector"]) != len(pair.anchors[0]["vector"]):
+                    continue
                 columns = (np.array([v[c] for v in pair.vectors], dtype=np.int64) for c in ("vector", "vec_id", "row", "label"))
                 tree, found = CoverTree(*columns), []
                 for anchor in pair.anchors:
@@ -99,8 +101,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         F.ceil(score * least / 100).cast("bigint").alias("low"), F.floor(score * most / 100).cast("bigint").alias("high"))
     wanted = stored(alike.groupBy(F.col("anchor_row").alias("row")).agg(F.array_sort(F.collect_list(window)).alias("windows")), "windows")
 
-    # Pairs of blocks, not of rows: a pair stands for a million scores.
-    every = trees.join(_dealt(anchors.join(wanted, "row"), ["size"], ANCHORS, "anchors", "vector", "row", "label", "windows"), "size")
+    # Pairs of blocks, not of rows: a pair stands for a million scores.  Without a key, they spread over all tasks.
+    every = trees.crossJoin(_dealt(anchors.join(wanted, "row"), ["size"], ANCHORS, "anchors", "vector", "row", "label", "windows"))
     others = _best(every.select("vectors", "anchors").mapInPandas(_searched(None, negatives), FOUND), ["anchor_row", "part"], negatives)
     told = anchors.select("row", F.col("vec_id").alias("anchor_id")).join(wanted, "row")
     positive = F.element_at("windows", F.col("part") + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Export time text: yyyy-MM-dd HH:mm:ss with a space or a 'T' between date and time.
-CALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)$"
+CALL_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_call_time(text: Column) -> Column:

@@ -61,7 +61,7 @@ def incoming_history_row(figures: DataFrame, run_time) -> DataFrame:
 def upsert_weekly(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored rows of the incoming weeks are replaced; all other rows, duplicates included, stay."""
     kept = history.join(incoming.select("week_start", "week_end"), ["week_start", "week_end"], "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(incoming.select(*HISTORY_COLUMNS))
+    return kept.select(*history.columns).unionByName(incoming.select(*HISTORY_COLUMNS), allowMissingColumns=True)
 
 
 def incoming_snapshots(figures: DataFrame, report_date, run_time) -> DataFrame:

@@ -21,7 +21,7 @@ def build_calls(spark: SparkSession, folder: str) -> DataFrame:
     # Each week goes to few tasks (a large one is split), so that its partition gets few files.
     calls = calls_without_weeks(Feeds(spark, folder).raw_legs).hint("rebalance", F.col("week_start"))
     calls.write.mode("errorifexists").partitionBy("week_start").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(calls.schema).parquet(target)
     return number_day_weeks(stored).select(*CALL_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from switchboard.operators import history as h
 from switchboard.operators import volumes as vol
 from switchboard.operators.weeks import report_periods
 from switchboard.plans.feeds import Feeds, stored
-from switchboard.plans.store import exists, newest, save
+from switchboard.plans.store import Store
 from switchboard.session import work_path
 from switchboard.sources.report_pages import backfill_rows, mine_report_metrics as mine
 from switchboard.sources.tables import LOGGED_REPORTS, REPORT_PAGES, WEEK_HISTORY, WEEK_SNAPSHOTS
@@ -28,6 +28,11 @@ def _default_report_date(f: Feeds):
     return F.date_add(f.unweeked_calls.select(F.max(F.to_date("call_start"))).scalar(), 1)
 
 
+def stored_history(f: Feeds) -> DataFrame:
+    """The folder's weekly history with ``stored_at``, its order of storage, which decides between rows of one time."""
+    return f.table(WEEK_HISTORY).withColumn("stored_at", F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
 def check_history_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored week's parts add up to its totals."""
     return chk.check_history_arithmetic(Feeds(spark, folder).table(WEEK_HISTORY))
@@ -66,19 +71,21 @@ def save_weekly_history(spark: SparkSession, folder: str, run_time: str = RUN_TI
     version is kept below the shared work folder, for this run alone.
     """
     f = Feeds(spark, folder)
-    store = store or work_path(spark, "store")
-    history, version = newest(spark, store, WEEK_HISTORY, f.table(WEEK_HISTORY))
-    return save(h.upsert_weekly(history, h.incoming_history_row(_figures(f), run_time)), store, WEEK_HISTORY, version)
+    kept = Store(spark, store or work_path(spark, "store"))
+    history = kept.table(WEEK_HISTORY, stored_history(f))
+    kept.commit({WEEK_HISTORY: h.upsert_weekly(history, h.incoming_history_row(_figures(f), run_time))})
+    return kept.table(WEEK_HISTORY, history).select(*h.HISTORY_COLUMNS)
 
 
 def store_report_snapshots(spark: SparkSession, folder: str, report_date: str | None = None,
                            run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
     """Upsert this report's two snapshot rows and return the table's new version in ``store``."""
     f = Feeds(spark, folder)
-    store = store or work_path(spark, "store")
+    kept = Store(spark, store or work_path(spark, "store"))
     rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
-    snapshots, version = newest(spark, store, WEEK_SNAPSHOTS, f.table(WEEK_SNAPSHOTS))
-    return save(h.upsert_snapshots(snapshots, h.incoming_snapshots(_figures(f), rd, run_time)), store, WEEK_SNAPSHOTS, version)
+    snapshots = kept.table(WEEK_SNAPSHOTS, f.table(WEEK_SNAPSHOTS))
+    kept.commit({WEEK_SNAPSHOTS: h.upsert_snapshots(snapshots, h.incoming_snapshots(_figures(f), rd, run_time))})
+    return kept.table(WEEK_SNAPSHOTS, snapshots)
 
 
 def append_report_log(spark: SparkSession, folder: str, report_date: str | None = None, store: str | None = None) -> DataFrame:
@@ -88,21 +95,17 @@ def append_report_log(spark: SparkSession, folder: str, report_date: str | None
     entry alone.
     """
     f = Feeds(spark, folder)
-    path = f"{store or work_path(spark, 'store')}/{LOGGED_REPORTS}"
-    initial = f.table(LOGGED_REPORTS)
-    if not exists(spark, path):
-        initial.write.parquet(path)
+    kept = Store(spark, store or work_path(spark, "store"))
     rd = F.lit(report_date).cast("date") if report_date else _default_report_date(f)
-    entry = h.log_entry(spark.read.parquet(path), _figures(f), rd)
-    entry.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    log = kept.table(LOGGED_REPORTS, f.table(LOGGED_REPORTS))
+    kept.commit({}, {LOGGED_REPORTS: (log, h.log_entry(log, _figures(f), rd))})
+    return kept.table(LOGGED_REPORTS, log)
 
 
 def freeze_last_week(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's counts frozen to the stored history when it was already reported; rates re-derived."""
     f = Feeds(spark, folder)
-    history = f.table(WEEK_HISTORY).withColumn("stored_at", F.struct("_metadata.file_path", "_metadata.row_index"))
-    return h.freeze_last_week(_figures(f), history)
+    return h.freeze_last_week(_figures(f), stored_history(f))
 
 
 def validate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +128,7 @@ def backfill_history(spark: SparkSession, folder: str, run_time: str = RUN_TIME,
     """
     f = Feeds(spark, folder)
     rows = stored(backfill_rows(f.table(REPORT_PAGES)), "backfilled-weeks")
-    store = store or work_path(spark, "store")
-    history, version = newest(spark, store, WEEK_HISTORY, f.table(WEEK_HISTORY))
+    kept = Store(spark, store or work_path(spark, "store"))
     stamped = rows.withColumn("report_generated_date", F.lit(run_time).cast("timestamp_ntz"))
-    save(h.upsert_weekly(history, stamped), store, WEEK_HISTORY, version)
+    kept.commit({WEEK_HISTORY: h.upsert_weekly(kept.table(WEEK_HISTORY, stored_history(f)), stamped)})
     return rows

@@ -10,6 +10,7 @@ table beside them; the job returns one long table of the report's figures.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,10 @@ from switchboard.operators import metrics as m
 from switchboard.operators import volumes as vol
 from switchboard.operators.weeks import report_periods
 from switchboard.plans.feeds import Feeds
+from switchboard.plans.history import RUN_TIME, stored_history
+from switchboard.plans.store import Store
 from switchboard.session import work_path
-from switchboard.sources.tables import LOGGED_REPORTS, TRADE_NUMBERS, WEEK_HISTORY
+from switchboard.sources.tables import LOGGED_REPORTS, TRADE_NUMBERS, WEEK_HISTORY, WEEK_SNAPSHOTS
 
 # CSV options that keep every value as written: no trimming on write, quoted
 # multi-line values read back whole, and NULL written as \N so that it stays
@@ -32,14 +35,35 @@ _CSV_WRITE = dict(_CSV_COMMON)
 _CSV_READ = dict(_CSV_COMMON, multiLine="true")
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(c)).alias(c) if kind == "string" else F.col(c) for c, kind in df.dtypes])
+
+
+def _newest_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest export below a path, 0 without any; only names are read."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return files.agg(F.max(F.regexp_extract("path", r"/version=(\d+)/", 1).try_cast("int"))).first()[0] or 0
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a header CSV folder to a path that does not exist yet (nothing is ever replaced)."""
-    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
+    """Write a header CSV folder as the next version below ``path``; earlier ones stay.
+
+    A text that would read like the mark of NULL gets one more backslash.
+    """
+    escaped = _texts(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+    version = _newest_version(df.sparkSession, path) + 1
+    escaped.write.mode("errorifexists").options(**_CSV_WRITE).csv(f"{path}/version={version}")
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by ``write_csv`` back with the schema it was written from."""
-    return spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    """Read the newest version that ``write_csv`` wrote below ``path``, with the schema it was written from."""
+    written = spark.read.options(**_CSV_READ).schema(schema).csv(f"{path}/version={_newest_version(spark, path)}")
+    return _texts(written, lambda c: F.regexp_replace(c, r"^\\(\\+N)\z", "$1"))
 
 
 def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -47,9 +71,8 @@ def export_cleaned_feeds(spark: SparkSession, folder: str, target: str | None =
 
     Outputs go to ``target`` (a new folder below the shared work folder when
     not given), one sub-folder per output.  Each run writes a complete new
-    export; existing folders are never replaced, so a given target must not
-    hold an export yet.  The returned row counts are read back from the
-    written folders, so they confirm what was written.
+    version, which readers then take instead of the one before.  The returned
+    row counts are read back, so they confirm what was written.
     """
     f = Feeds(spark, folder, activity=True)
     base = (target or work_path(spark, "exports")).rstrip("/")
@@ -77,7 +100,7 @@ def _stored(spark: SparkSession, df: DataFrame, base: str, name: str, partition_
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _long(df: DataFrame, section: str, measures, week: str | None = "week",
@@ -95,7 +118,7 @@ def _long(df: DataFrame, section: str, measures, week: str | None = "week",
 
 
 def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = None,
-                  run_time: str = "2026-02-10 09:00:00") -> DataFrame:
+                  run_time: str = RUN_TIME, store: str | None = None) -> DataFrame:
     """The full weekly report as stored section tables plus one long figure table.
 
     Sections: volumes, rates, mean ring and talk, weekday abandonment, time to
@@ -103,6 +126,8 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     the trade abandon list, last week frozen to the stored history, and the
     validation checks.  When a blocking check fails, ``PublicationBlocked`` is
     raised before any section or history is written; the checks are stored.
+    History, snapshots and report log are those of ``store``, a folder that
+    reports share, and get this report's rows there.
     """
     f = Feeds(spark, folder, activity=True)
     # A new folder per run; a given report_dir must not hold a report yet.
@@ -110,11 +135,14 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     # Stored by report week: sections that only need weeks 1 and 2 skip the
     # older history (week 3) by partition pruning.
     calls = _stored(spark, f.calls, base, "calls", partition_by="week")
-    abandoned = _stored(spark, f.abandoned, base, "abandoned", partition_by="week")
+    abandoned = f.abandoned
 
     periods = _stored(spark, report_periods(calls), base, "periods")
     volumes = _stored(spark, vol.weekly_volumes(calls, abandoned), base, "volumes")
-    checks = _stored(spark, chk.validate_report(volumes, periods, f.table(LOGGED_REPORTS)), base, "validation")
+    kept = Store(spark, store or work_path(spark, "store"))
+    history, snapshots = kept.table(WEEK_HISTORY, stored_history(f)), kept.table(WEEK_SNAPSHOTS, f.table(WEEK_SNAPSHOTS))
+    log = kept.table(LOGGED_REPORTS, f.table(LOGGED_REPORTS))
+    checks = _stored(spark, chk.validate_report(volumes, periods, log), base, "validation")
     chk.assert_publishable(checks)
 
     rates = vol.abandonment_rates(volumes)
@@ -127,7 +155,7 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     hours = m.out_of_hours(calls, abandoned)
     trade_list = d.abandoned_trade_customers(abandoned, d.trade_directory_lookup(f.table(TRADE_NUMBERS)))
     figures = h.week_figures(volumes, periods)
-    frozen = h.freeze_last_week(figures, f.table(WEEK_HISTORY))
+    frozen = h.freeze_last_week(figures, history)
 
     sections = {
         "rates": rates, "avg_wait_talk": avg, "weekday_abandonment": weekday, "time_to_abandon": tta,
@@ -136,8 +164,11 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
     }
     stored = {name: _stored(spark, df, base, name) for name, df in sections.items()}
 
-    incoming = h.incoming_history_row(figures, run_time)
-    _stored(spark, h.upsert_weekly(f.table(WEEK_HISTORY), incoming), base, "week_history")
+    report_date = F.date_add(periods.where("week = 1").select("end_date").scalar(), 1)
+    kept.commit({
+        WEEK_HISTORY: h.upsert_weekly(history, h.incoming_history_row(figures, run_time)),
+        WEEK_SNAPSHOTS: h.upsert_snapshots(snapshots, h.incoming_snapshots(figures, report_date, run_time)),
+    }, {LOGGED_REPORTS: (log, h.log_entry(log, figures, report_date))})
 
     s = stored
     long = (

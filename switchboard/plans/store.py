@@ -1,39 +1,61 @@
 """Stored tables that carry forward from run to run.
 
-A store is a folder with one sub-folder for each table.  Every change writes
-the whole new table as its next version, a partition of its own; readers take
-the highest one.  Nothing stored is ever rewritten or removed.
+A store is a folder.  Each run writes its tables to folders of their own and
+then one small record that names the folders of every current table: the next
+version.  Readers go by the newest record, so they see all tables of a run or
+none, and a run that fails leaves nothing behind that anyone reads.  Nothing
+stored is ever rewritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table is there."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return False
-    return True
-
-
-def newest(spark: SparkSession, store: str, name: str, initial: DataFrame) -> tuple[DataFrame, int]:
-    """The current version of a stored table and its number; ``initial`` and 0 before the first."""
-    if not exists(spark, f"{store}/{name}"):
-        return initial, 0
-    versions = spark.read.parquet(f"{store}/{name}")
-    number = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == number).select(*initial.columns), number
-
-
-def save(df: DataFrame, store: str, name: str, after: int) -> DataFrame:
-    """Write ``df`` as the version that follows number ``after`` and read it back."""
-    path = f"{store}/{name}"
-    df.withColumn("version", F.lit(after + 1)).write.mode("append").partitionBy("version").parquet(path)
-    return df.sparkSession.read.parquet(path).where(F.col("version") == after + 1).select(*df.columns)
+RECORDS = "version bigint, tables map<string,array<string>>"
+
+
+class Store:
+    """The tables of a store as its newest version has them when the object is made.
+
+    One run at a time can add a version; of two that start from the same one,
+    the later to commit fails and saves nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.version, self.folders = self._newest()
+
+    def _newest(self) -> tuple[int, dict[str, list[str]]]:
+        try:
+            newest = self.spark.read.schema(RECORDS).parquet(f"{self.path}/versions").orderBy(F.desc("version")).first()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            newest = None
+        return (newest["version"], newest["tables"]) if newest else (0, {})
+
+    def table(self, name: str, initial: DataFrame) -> DataFrame:
+        """A stored table; ``initial`` as long as the store doesn't have it."""
+        if name not in self.folders:
+            return initial
+        return self.spark.read.schema(initial.schema).parquet(*[f"{self.path}/{f}" for f in self.folders[name]])
+
+    def _written(self, name: str, df: DataFrame) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def commit(self, replaced: dict[str, DataFrame], appended: dict[str, tuple[DataFrame, DataFrame]] | None = None) -> None:
+        """Add a version in which ``replaced`` tables are new and ``appended`` ones, given as (initial, more), are longer."""
+        folders = self.folders | {name: [self._written(name, df)] for name, df in replaced.items()}
+        for name, (initial, more) in (appended or {}).items():
+            before = folders.get(name) or [self._written(name, initial)]
+            folders[name] = [*before, self._written(name, more)]
+        if self._newest()[0] != self.version:
+            raise RuntimeError(f"another run has changed {self.path}")
+        self.version, self.folders = self.version + 1, folders
+        self.spark.createDataFrame([(self.version, folders)], RECORDS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from switchboard.plans.feeds import Feeds
-from switchboard.plans.report import export_cleaned_feeds, read_csv
+from switchboard.plans.report import export_cleaned_feeds, read_csv, write_csv
 
 
 def test_export_round_trip(spark, odd_dir):
@@ -19,3 +19,12 @@ def test_export_round_trip(spark, odd_dir):
         assert counts[name] == df.count()
         assert back.exceptAll(df).count() == 0, name
         assert df.exceptAll(back).count() == 0, name
+
+
+def test_text_like_the_null_mark_and_a_second_export(spark, tmp_path):
+    path = str(tmp_path / "out")
+    # Made-up values that look like the mark of NULL.
+    first = spark.createDataFrame([("\\N", 1), (None, 2), ("", 3), ("\\\\N", None), ("N\n", 5)], "a string, b int")
+    for df in (first, first.limit(2), first.limit(0)):
+        write_csv(df, path)
+        assert sorted(map(repr, read_csv(spark, path, df.schema).collect())) == sorted(map(repr, df.collect()))

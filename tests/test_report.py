@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from switchboard.operators.checks import PublicationBlocked, assert_publishable
 from switchboard.plans import core, report
+from switchboard.plans.store import Store
 
 
 def test_weekly_report_sections_agree_with_jobs(spark, odd_dir):
     out_dir = tempfile.mkdtemp(prefix="report-test-")
-    long = report.weekly_report(spark, odd_dir, report_dir=out_dir)
+    long = report.weekly_report(spark, odd_dir, report_dir=out_dir, store=f"{out_dir}/store")
     figures = {(r["week"], r["customer_type"], r["metric"]): r["value"]
                for r in long.where(F.col("section") == "volumes").collect()}
     for r in core.weekly_volumes(spark, odd_dir).collect():
@@ -21,7 +22,8 @@ def test_weekly_report_sections_agree_with_jobs(spark, odd_dir):
             assert figures[(r["week"], r["customer_type"], metric)] == r[metric]
     published = long.where(F.col("section") == "published").collect()
     assert len(published) == 1 and published[0]["value"] == 1.0
-    assert spark.read.parquet(f"{out_dir}/week_history").count() > 0
+    stored = Store(spark, f"{out_dir}/store")
+    assert set(stored.folders) == {"week_history", "week_snapshots", "logged_reports"}
     trade = spark.read.parquet(f"{out_dir}/trade_abandons")
     assert trade.where(~F.col("week").isin(1, 2)).count() == 0
 
@@ -41,5 +43,5 @@ def test_blocked_report_stores_nothing_but_its_checks(spark, odd_dir, monkeypatc
                                    "check string, key string, expected string, actual string, passed boolean, blocking boolean")
     monkeypatch.setattr(report.chk, "validate_report", lambda *_: failed)
     with pytest.raises(PublicationBlocked):
-        report.weekly_report(spark, odd_dir, report_dir=str(tmp_path / "report"))
-    assert not (tmp_path / "report" / "week_history").exists() and not (tmp_path / "report" / "rates").exists()
+        report.weekly_report(spark, odd_dir, report_dir=str(tmp_path / "report"), store=str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists() and not (tmp_path / "report" / "rates").exists()

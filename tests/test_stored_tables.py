@@ -16,6 +16,7 @@ from switchboard.operators.history import latest_per_week
 from switchboard.operators.legs import rollup_all_directions
 from switchboard.operators.privacy import redact_activity
 from switchboard.plans import history
+from switchboard.plans.store import Store
 from switchboard.sources.report_pages import backfill_rows, mine_report_metrics
 from switchboard.streaming.ingest import ABANDONED_SCHEMA, LEG_SCHEMA, ingest_files, read_calls
 
@@ -50,7 +51,7 @@ def test_history_keeps_what_earlier_runs_stored(spark, small_dir, tmp_path):
     stamps = {r["report_generated_date"] for r in second}
     assert dt.datetime(2026, 2, 11, 9) in stamps and dt.datetime(2026, 2, 10, 9) not in stamps
     history.backfill_history(spark, small_dir, store=store)
-    assert spark.read.parquet(f"{store}/week_history").agg(F.max("version")).first()[0] == 3
+    assert Store(spark, store).version == 3
 
 
 def test_report_log_gets_an_entry_with_every_run(spark, small_dir, tmp_path):

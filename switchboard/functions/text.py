@@ -53,3 +53,13 @@ def terminator_kind(activity: Column) -> Column:
         .when(party.rlike(r"[0-9]") & (F.length(party) > 5), F.lit("Customer"))
         .otherwise(F.lit("Agent"))
     )
+
+
+def folded_label(label: Column) -> Column:
+    """One spelling for each customer type, ignoring case and outer blanks; other text and NULL stay."""
+    plain = F.lower(trim_space(label))
+    return (
+        F.when(plain.isin("trade", "trade customer", "trade customers"), F.lit("Trade Customer"))
+        .when(plain == "retail", F.lit("Retail"))
+        .otherwise(label)
+    )

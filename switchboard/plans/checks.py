@@ -30,7 +30,7 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
         F.min("week").alias("wk"))
     calls = per_id.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups"),
                        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("wk").alias("wk"))
-    per_key = f.abandoned.groupBy("caller_id", "call_start").agg(F.count(F.lit(1)).alias("n"))
+    per_key = f.untyped_abandoned.groupBy("caller_id", "call_start").agg(F.count(F.lit(1)).alias("n"))
     abandons = per_key.agg(F.sum("n").alias("rows"), F.count_if(F.col("n") > 1).alias("dups"))
     fmt = "yyyy-MM-dd HH:mm:ss"
     return (

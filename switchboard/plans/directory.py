@@ -36,13 +36,13 @@ def abandoned_trade_customers(spark: SparkSession, folder: str) -> DataFrame:
 def match_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Abandons whose caller is in the trade directory, with weekly counts."""
     f = Feeds(spark, folder)
-    return d.match_directory(f.abandoned, f.table(TRADE_NUMBERS))
+    return d.match_directory(f.untyped_abandoned, f.table(TRADE_NUMBERS))
 
 
 def fuzzy_tag_trade(spark: SparkSession, folder: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Abandons tagged trade when their number is at least ``threshold`` similar to a trade caller's."""
     f = Feeds(spark, folder)
-    return d.fuzzy_tag_trade(f.abandoned, trade_match_keys(f.calls), threshold)
+    return d.fuzzy_tag_trade(f.untyped_abandoned, trade_match_keys(f.calls), threshold)
 
 
 def load_enriched_calls(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def pseudonymized_exports(spark: SparkSession, folder: str) -> DataFrame:
                        phone_pseudonym(F.col("from_number")).alias("from_number"),
                        phone_pseudonym(F.col("to_number")).alias("to_number"),
                        redact(F.col("call_activity_details")).alias("call_activity_details"))
-    a = f.abandoned.select(F.lit("abandoned").alias("source"), abandon_id().alias("id"),
+    a = f.untyped_abandoned.select(F.lit("abandoned").alias("source"), abandon_id().alias("id"),
                            phone_pseudonym(F.col("caller_id")).alias("from_number"),
                            F.lit(None).cast("string").alias("to_number"),
                            F.lit(None).cast("string").alias("call_activity_details"))

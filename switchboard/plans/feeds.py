@@ -14,9 +14,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from switchboard.operators.abandoned import build_abandoned, clean_abandoned
+from switchboard.operators.abandoned import ABANDONED_COLUMNS, build_abandoned, clean_abandoned
 from switchboard.operators.calls import CALL_COLUMNS, calls_without_weeks, number_day_weeks
+from switchboard.operators.weeks import day_week, latest_call_date, with_anchor
 from switchboard.session import work_path
 from switchboard.sources.tables import RAW_ABANDONED, RAW_LEGS, read_table
 
@@ -77,3 +79,12 @@ class Feeds:
     def abandoned(self) -> DataFrame:
         # Partitioned by report week (1, 2 or 3): report-week queries prune the history.
         return stored(build_abandoned(self.raw_abandoned, self.calls, self.as_of), "abandoned", partition_by="week")
+
+    @cached_property
+    def untyped_abandoned(self) -> DataFrame:
+        """``abandoned`` for jobs that don't tell trade from retail callers: ``customer_type`` is NULL, and no join finds it."""
+        anchor = F.lit(self.as_of).cast("date") if self.as_of else latest_call_date(self.unweeked_calls)
+        numbered = with_anchor(self.untagged_abandoned, anchor, lambda a: day_week(F.col("call_start"), a))
+        if self.as_of:
+            numbered = numbered.where(F.to_date("call_start") <= anchor)
+        return stored(numbered.withColumn("customer_type", F.lit(None).cast("string")).select(*ABANDONED_COLUMNS), "abandoned", partition_by="week")

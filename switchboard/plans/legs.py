@@ -49,7 +49,7 @@ def classification_sensitivity(spark: SparkSession, folder: str, start: str | No
     'unknown' under one rule and 'retail' under the other.  Without dates the
     range is the two report weeks.
     """
-    calls = stored(add_calendar(add_outcomes(rollup_calls(inbound_legs(Feeds(spark, folder).raw_legs), "unknown"))),
+    calls = stored(add_calendar(add_outcomes(rollup_calls(inbound_legs(Feeds(spark, folder).raw_legs), "unknown", activity=False))),
                    "calls_unknown_default")
     if start is None or end is None:
         last = calls.select(F.max(F.to_date("call_start"))).scalar()

@@ -22,7 +22,7 @@ def avg_wait_talk(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Abandons with wait spread, answered and other calls per report week and weekday."""
     f = Feeds(spark, folder)
-    return m.weekday_abandonment(f.calls, f.abandoned)
+    return m.weekday_abandonment(f.calls, f.untyped_abandoned)
 
 
 def weekday_wait_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +33,12 @@ def weekday_wait_mode(spark: SparkSession, folder: str) -> DataFrame:
     legs = with_anchor(f.raw_legs, latest, lambda a: day_week(parse_call_time(F.col("call_time")), a))
     dedup = leg_ops.dedup_by_status(legs.where(F.col("week") < 3).drop("week"))
     dedup = with_anchor(dedup, latest, lambda a: day_week(F.col("call_time"), a))
-    return m.weekday_wait_mode(f.abandoned, dedup)
+    return m.weekday_wait_mode(f.untyped_abandoned, dedup)
 
 
 def time_to_abandon(spark: SparkSession, folder: str) -> DataFrame:
     """Mean wait, abandons and the busiest day per report week."""
-    return m.time_to_abandon(Feeds(spark, folder).abandoned)
+    return m.time_to_abandon(Feeds(spark, folder).untyped_abandoned)
 
 
 def journey_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +53,13 @@ def termination_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week abandons by agent state and polling, logged-out ones by opening hours."""
-    return m.agent_availability(Feeds(spark, folder).abandoned)
+    return m.agent_availability(Feeds(spark, folder).untyped_abandoned)
 
 
 def out_of_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week contacts of both feeds before opening and after closing."""
     f = Feeds(spark, folder)
-    return m.out_of_hours(f.calls, f.abandoned)
+    return m.out_of_hours(f.calls, f.untyped_abandoned)
 
 
 def talk_time_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def audit_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
 def busiest_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Report-week contacts of both feeds per weekday and hour, to staff the hours where abandons cluster."""
     f = Feeds(spark, folder)
-    return m.busiest_hours(f.calls, f.abandoned)
+    return m.busiest_hours(f.calls, f.untyped_abandoned)
 
 
 def repeat_abandoners(spark: SparkSession, folder: str) -> DataFrame:

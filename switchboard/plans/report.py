@@ -10,6 +10,8 @@ table beside them; the job returns one long table of the report's figures.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from switchboard.operators import history as h
 from switchboard.operators import metrics as m
 from switchboard.operators import volumes as vol
 from switchboard.operators.weeks import report_periods
-from switchboard.plans.feeds import Feeds
+from switchboard.plans.feeds import Feeds, stored
 from switchboard.plans.history import RUN_TIME, stored_history
 from switchboard.plans.store import Store
 from switchboard.session import work_path
@@ -162,7 +164,7 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
         "journeys": journeys, "terminations": terminations, "agent_availability": availability,
         "out_of_hours": hours, "trade_abandons": trade_list, "frozen_weeks": frozen,
     }
-    stored = {name: _stored(spark, df, base, name) for name, df in sections.items()}
+    s = {name: _stored(spark, df, base, name) for name, df in sections.items()}
 
     report_date = F.date_add(periods.where("week = 1").select("end_date").scalar(), 1)
     kept.commit({
@@ -170,7 +172,6 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
         WEEK_SNAPSHOTS: h.upsert_snapshots(snapshots, h.incoming_snapshots(figures, report_date, run_time)),
     }, {LOGGED_REPORTS: (log, h.log_entry(log, figures, report_date))})
 
-    s = stored
     long = (
         _long(volumes, "volumes", ["calls", "answered", "abandoned", "total"], customer_type="customer_type")
         .unionByName(_long(s["rates"], "rates", ["rate"], customer_type="customer_type"))
@@ -196,3 +197,36 @@ def weekly_report(spark: SparkSession, folder: str, report_dir: str | None = Non
             F.lit("published").alias("metric"), F.lit(1.0).alias("value")))
     )
     return long
+
+
+def _figures(section: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for each numeric column of a section; ``item`` names its keys besides the week, then the column."""
+    measures = [c for c, kind in df.dtypes if c not in ("week", *keys) and kind in ("int", "bigint", "double")]
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in measures]))
+    return df.select("week", *keys, value.alias("figure")).select(
+        F.lit(section).alias("section"), F.col("week").cast("int").alias("week"),
+        F.concat_ws("/", *[F.coalesce(k, F.lit("all")) for k in keys], "figure.name").alias("item"), "figure.value")
+
+
+def past_week_report(spark: SparkSession, folder: str, as_of: str = "2026-02-01") -> DataFrame:
+    """All sections of the report as they would have stood on a past date, one row for each figure.
+
+    Later calls and abandons change nothing, and trade callers are known only
+    from calls up to then.  Stored history is neither read nor changed.
+    """
+    f = Feeds(spark, folder, as_of=as_of, activity=True)
+    # Earlier weeks have named the trade callers; the sections need two.
+    calls, abandoned = stored(f.calls.where("week < 3"), "report-calls"), f.abandoned
+    volumes = stored(vol.weekly_volumes(calls, abandoned), "report-volumes")
+    sections = {
+        "weekly_volumes": (volumes, ["customer_type"]),
+        "abandonment_rates": (vol.abandonment_rates(volumes), ["customer_type"]),
+        "avg_wait_talk": (m.avg_wait_talk(calls), ["customer_type"]),
+        "weekday_abandonment": (m.weekday_abandonment(calls, abandoned), ["day_name"]),
+        "time_to_abandon": (m.time_to_abandon(abandoned), []),
+        "journey_counts": (m.journey_counts(calls), []),
+        "termination_counts": (m.termination_counts(calls), ["ended_by"]),
+        "agent_availability": (m.agent_availability(abandoned), []),
+        "out_of_hours": (m.out_of_hours(calls, abandoned), []),
+    }
+    return reduce(DataFrame.unionByName, [_figures(name, df, keys) for name, (df, keys) in sections.items()])

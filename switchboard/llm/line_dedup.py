@@ -3,7 +3,8 @@
 A passage is a run of words, wherever it starts and ends, whatever repeats in
 it and in whatever order the earlier document has it.  Every window of
 BLOCK_WORDS words that an earlier document holds too is found, and windows that
-follow each other make up a passage; those of over PASSAGE_WORDS words go.
+follow each other make up a passage; those of over PASSAGE_WORDS words go, and
+shorter ones that are whole lines.
 
 Few windows have to be compared one by one.  The lowest hash among a window's
 short word runs is its key, which equal windows share, and neighbours with one
@@ -15,83 +16,31 @@ windows themselves compared.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchboard.llm.shingles import word_hashes
+from switchboard.llm.shingles import spread, word_hashes
 from switchboard.llm.tables import stored
 
-# What ends a line, and the character that marks the place while a text is cut there.
-LINE_ENDS = (". ", "! ", "? ", "\n")
-MARK = "\x01"
 # Words of a window; shorter documents stay, even as copies.
 BLOCK_WORDS = 40
-# Longer passages are deleted, and documents that an earlier one holds whole.
+# Longer passages are deleted, and so are shorter ones that are whole lines or a whole document.
 PASSAGE_WORDS = 50
 # Words of the runs that give a window its key.
 KEY_WORDS = 12
 LAST_ID = 2**63 - 1
-WORD = re.compile(r"\S+")
+WORD = re.compile(r"[^\t-\r ]+")
+# What a line can end with, besides a line break after it.
+LINE_ENDS = (".", "!", "?")
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
-def lines(text: Column) -> Column:
-    """The lines of a text; joined, they give it back (but for MARK, should the text hold it).
-
-    Plain replacements and a split at one character take a fraction of the
-    time of a regular expression.  Blank lines stay with the line before.
-    """
-    for end in LINE_ENDS:
-        text = F.replace(text, F.lit(end), F.lit(end + MARK))
-    return F.split(F.replace(text, F.lit(MARK + "\n"), F.lit("\n")), MARK)
-
-
-def longest_rising(values: np.ndarray) -> list[int]:
-    """Indices of a longest strictly rising subsequence, by patience sorting."""
-    tops: list[int] = []
-    piles: list[int] = []
-    below = []
-    for i, value in enumerate(values.tolist()):
-        pile = bisect_left(tops, value)
-        below.append(piles[pile - 1] if pile else -1)
-        if pile == len(tops):
-            tops.append(value)
-            piles.append(i)
-        else:
-            tops[pile], piles[pile] = value, i
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(i)
-        i = below[i]
-    return out[::-1]
-
-
-def align(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Which matches of one pair (line ``here`` in the later, ``there`` in the earlier document) a patience diff keeps.
-
-    ``here`` is ascending and has no repeats.
-    """
-    _, inverse, count = np.unique(there, return_inverse=True, return_counts=True)
-    anchors = np.flatnonzero(count[inverse] == 1)
-    kept = np.zeros(len(here), dtype=bool)
-    kept[anchors[longest_rising(there[anchors])]] = True
-    if not kept.any():  # nothing but repeats: the first in order
-        kept[longest_rising(there)] = True
-    for order in (range(1, len(here)), range(len(here) - 2, -1, -1)):
-        for i in order:
-            near = i - order.step
-            if not kept[i] and kept[near] and here[i] - here[near] == order.step == there[i] - there[near]:
-                kept[i] = True
-    return kept
-
-
 def _powers(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, dtype=np.uint64)
     powers[:1] = 1
@@ -109,9 +58,7 @@ class RunHashes:
         self.shift = _powers(_INVERSE, len(words))
 
     def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        hashes = (self.sums[end] - self.sums[first]) * self.shift[first]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return hashes ^ (hashes >> np.uint64(32))
+        return spread((self.sums[end] - self.sums[first]) * self.shift[first])
 
     def all_of(self, width: int) -> np.ndarray:
         first = np.arange(self.words - width + 1)
@@ -195,29 +142,29 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def passages(at: np.ndarray, count: np.ndarray, words: int, window: int) -> list[tuple[int, int]]:
-    """First word and end of what to delete from a text of so many words, in order and apart from each other."""
+    """First word and end of every run of repeated windows in a text of so many words, in order."""
     change = np.zeros(words - window + 2, dtype=np.int64)
     np.add.at(change, at, 1)
     np.add.at(change, at + count, -1)
     edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
-    out: list[tuple[int, int]] = []
-    for first, end in zip(edges[::2].tolist(), (edges[1::2] + window - 1).tolist()):
-        if end - first > PASSAGE_WORDS or end - first == words:
-            if out and first <= out[-1][1]:
-                first = out.pop()[0]
-            out.append((first, end))
-    return out
+    return list(zip(edges[::2].tolist(), (edges[1::2] + window - 1).tolist()))
 
 
 def without_passages(text: str, named: np.ndarray, window: int) -> tuple[str, int]:
     """The text without its repeated passages and the blanks after them, and how many words went."""
-    starts = [word.start() for word in WORD.finditer(text)]
+    found = list(WORD.finditer(text))
+
+    def line_ends_before(word: int) -> bool:
+        return word in (0, len(found)) or text[found[word - 1].end() - 1] in LINE_ENDS or "\n" in text[found[word - 1].end() : found[word].start()]
+
     at, count = (np.array([m[c] for m in named]) for c in ("at", "count"))
-    kept, done, deleted = [], 0, 0
-    for first, end in passages(at, count, len(starts), window):
-        kept.append(text[done : starts[first] if first else 0])
-        done = starts[end] if end < len(starts) else len(text)
-        deleted += end - first
+    kept, done, gone, deleted = [], 0, 0, 0
+    for first, end in passages(at, count, len(found), window):
+        if end - first > PASSAGE_WORDS or line_ends_before(first) and line_ends_before(end):
+            first = max(first, gone)  # passages can overlap
+            kept.append(text[done : found[first].start() if first else 0])
+            done, gone = found[end].start() if end < len(found) else len(text), end
+            deleted += end - first
     return "".join([*kept, text[done:]]), deleted
 
 

@@ -3,33 +3,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from switchboard.llm.line_dedup import align, delete_repeated_blocks, lines, longest_rising
+from switchboard.llm.line_dedup import delete_repeated_blocks
 from tests.llm.conftest import prose
 
 
-def test_lines_join_to_the_text(odd_documents):
-    joined = odd_documents.select("text", F.array_join(lines(F.col("text")), "").alias("again")).collect()
-    assert all(r["text"] == r["again"] for r in joined)
-
-
-def test_longest_rising_by_all_subsequences():
-    rng = np.random.default_rng(1)
-    for _ in range(50):
-        values = rng.integers(0, 9, 8)
-        best = max(bin(m).count("1") for m in range(256) if all(np.diff(values[[i for i in range(8) if m >> i & 1]]) > 0))
-        got = longest_rising(values)
-        assert len(got) == best and (np.diff(values[got]) > 0).all()
-
-
-def test_patience_keeps_order_and_grows_over_repeated_lines():
-    # Line 7 of the earlier document stands twice in the later one; only its copy next to an anchor aligns.
-    assert align(np.array([0, 1, 2, 5]), np.array([6, 7, 8, 7])).tolist() == [True, True, True, False]
-    # A block that moved up crosses the longer one and is left out.
-    assert align(np.array([0, 1, 2, 3]), np.array([9, 1, 2, 3])).tolist() == [False, True, True, True]
-
-
 def test_shared_passage_stays_in_the_earliest_document_only(spark):
     passage, short = prose(1, 63), prose(2, 18)
     rows = [(i, f"{prose(10 + i, 45)}{passage}{short}{prose(50 + i, 45)}" if i % 2 else f"{prose(10 + i, 45)}{short}") for i in range(40)]
@@ -54,6 +32,14 @@ def test_passages_within_sentences_go_from_51_words_on(spark):
     assert got[3]["text"] == f"{prose(70, 30, 99)} {prose(150, 30, 99)}"
 
 
+def test_shorter_passages_go_if_they_are_whole_lines(spark):
+    line = f"{prose(1, 45, 99)}. "
+    rows = [(0, f"{prose(2, 30, 30)}{line}{prose(3, 30, 30)}"), (1, f"{prose(4, 30, 30)}{line}{prose(5, 30, 30)}"), (2, f"{prose(6, 30, 99)} {line}")]
+    got = {r["doc_id"]: r for r in delete_repeated_blocks(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert (got[1]["text"], got[1]["deleted_words"]) == (f"{prose(4, 30, 30)}{prose(5, 30, 30)}", 45)
+    assert got[2]["text"] == rows[2][1]  # only the end of its line is shared
+
+
 def test_copies_with_repeated_sentences_go_whole(spark):
     lines = [prose(1 if i in (0, 3, 6) else 10 + i, 12, 12) for i in range(9)]
     text = "".join(lines)

@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
+from switchboard.llm import similarity_join
 from switchboard.llm.components import connected_components
 from switchboard.llm.fingerprints import containment, merge, merge_fingerprints, resemblance, shingle_count, sketch
 from switchboard.llm.shingles import shingle_set
@@ -74,3 +76,19 @@ def test_fingerprints_merge_across_partitions(spark):
     got = {r["source"]: r["fingerprint"] for r in merge_fingerprints(df, "source").collect()}
     assert got == {s: merge([f for of, f in rows if of == s]) for s in ("x", None)}
     assert merge_fingerprints(df.limit(0), "source").collect() == []
+
+
+def test_sets_meet_in_a_leaf_of_any_size():
+    # 3000 pairs with a similarity of 0.82, all in one leaf.
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 2**63, (3000, 180), dtype=np.uint64)
+    sets = [np.append(c, rng.integers(0, 2**63, 20, dtype=np.uint64)) for c in common for _ in range(2)]
+    order = rng.permutation(len(sets))
+    rows = pd.DataFrame({"leaf": 1, "set_id": order, "sketch": [similarity_join.sketch(sets[i]).tobytes() for i in order]})
+    links = pd.concat(similarity_join._compare_leaves(iter([rows.iloc[:2500], rows.iloc[2500:]])))
+    labels = np.arange(len(sets))
+    for _ in range(20):
+        for a, b in ((links["a"], links["b"]), (links["b"], links["a"])):
+            np.minimum.at(labels, a.to_numpy(), labels[b.to_numpy()])
+    met = np.mean(labels[::2] == labels[1::2])
+    assert met > 0.97 and len(np.unique(labels)) > 2900

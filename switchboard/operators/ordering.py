@@ -38,6 +38,6 @@ def rank_within(df: DataFrame, group: str, order: list[Column], rank_col: str =
     return (
         positioned.join(F.broadcast(firsts), positioned[group].eqNullSafe(firsts[group]))
         .drop(firsts[group])
-        .withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+        .withColumn(rank_col, F.col("_pos") - F.col("_first") + 1)
         .drop("_pid", "_mid", "_off", "_pos", "_first")
     )

@@ -183,10 +183,11 @@ def delete_repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> D
 
     keyed = docs.drop("deleted_words").select(
         F.struct("*").alias("doc"), "text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), F.hash("text").alias("version"))
-    found = F.col("m").isNotNull()
+    found, text = F.col("m").isNotNull(), F.col("doc")["text"]
     # Only texts with something to delete go through Python.
-    rest = F.pandas_udf(cut, "text string, words bigint")(F.when(found, F.col("text")), F.col("m"))
-    return keyed.join(repeated_windows(keyed, block_words), ["id", "version"], "left").select("doc", "text", "m", rest.alias("rest")).select(
-        F.col("doc").withField("text", F.when(found, F.col("rest.text")).otherwise(F.col("text"))).alias("doc"),
+    rest = F.pandas_udf(cut, "text string, words bigint")(F.when(found, text), F.col("m"))
+    marked = keyed.drop("text").join(repeated_windows(keyed, block_words), ["id", "version"], "left")
+    return marked.select("doc", "m", rest.alias("rest")).select(
+        F.col("doc").withField("text", F.when(found, F.col("rest.text")).otherwise(text)).alias("doc"),
         F.col("rest.words").alias("deleted_words"),
     ).select("doc.*", "deleted_words")

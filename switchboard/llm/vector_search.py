@@ -23,6 +23,7 @@ CELLS = 255
 # Queries and vectors that are compared at once.
 QUERY_BLOCK = 512
 VECTOR_BLOCK = 4096
+MOST = 2**63 - 1
 
 
 def whole_components(vector: Column, scale: int) -> Column:
@@ -105,11 +106,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     sure = near.withColumn("place", F.row_number().over(by_least)).where(F.col("place") <= k).groupBy("query_row").agg(
         F.min("least").alias("kth"), F.count(F.lit(1)).alias("found"))
     left = near.join(sure, "query_row").where((F.col("most") >= F.col("kth")) | (F.col("found") < k)).select("query_row", "row")
-    exact = F.aggregate(F.zip_with("q.vector", "v.vector", lambda a, b: a * b), F.lit(0).cast("bigint"), lambda total, x: total + x)
+    # Wide enough for any components; what a bigint can't hold counts as its limit in the result.
+    wide = "decimal(19,0)"
+    products = F.zip_with("q.vector", "v.vector", lambda a, b: a.cast(wide) * b.cast(wide))
+    exact = F.aggregate(products, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x).cast("decimal(38,0)"))
     scored = (
         left.join(table.alias("v"), "row")
         .join(queries.select(F.col("row").alias("query_row"), F.struct("vec_id", "vector").alias("q")), "query_row")
         .select("query_row", F.col("q.vec_id").alias("query_id"), "v.vec_id", exact.alias("score"))
     )
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last())
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", F.least(F.greatest("score", F.lit(-MOST)), F.lit(MOST)).cast("bigint").alias("score"))

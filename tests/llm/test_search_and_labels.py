@@ -31,6 +31,15 @@ def test_few_or_no_vectors(spark):
     assert top_products(two.limit(0), F.lit(True)).collect() == []
 
 
+def test_very_large_components(spark):
+    rows = [(0, [1e8, 0.0]), (1, [1e8, 1.0]), (2, [1.0, 1.0]), (3, [-1e8, 0.0]), (4, [1e16, 0.0])]
+    got = top_products(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id").isin(0, 2), k=4).collect()
+    big, most = 25_600_000_000, 2**63 - 1
+    assert sorted(tuple(r) for r in got) == [
+        (0, 1, 4, most), (0, 2, 1, most), (0, 3, 2, big * 256), (0, 4, 3, -most),
+        (2, 1, 4, 256 * 10**16 * 256 if 256 * 10**16 * 256 < most else most), (2, 2, 1, big * 256 + 65536), (2, 3, 0, big * 256), (2, 4, 3, -big * 256)]
+
+
 def test_licences_from_notices_and_the_nearest_directory(spark):
     notice = NOTICES["MIT"][0]
     rows = [

@@ -19,7 +19,7 @@ legs_in AS (
                 + CAST(regexp_extract(talking, '(\d+):(\d+):(\d+)', 2) AS BIGINT) * 60
                 + CAST(regexp_extract(talking, '(\d+):(\d+):(\d+)', 3) AS BIGINT)
              ELSE 0 END AS talk_sec,
-        CASE WHEN caller BETWEEN '0' AND '9~' THEN 'retail' WHEN caller <> '' THEN 'trade' END AS leg_class
+        CASE WHEN regexp_matches(caller, '^[0-9]') THEN 'retail' WHEN caller <> '' THEN 'trade' END AS leg_class
     FROM (SELECT *, trim(split_part(split_part(substr(activity, strpos(activity, 'Inbound:') + 8), '→', 1), '(', 1),
                          ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)) AS named,
                  CASE WHEN contains(activity, 'Inbound:') THEN named END AS caller

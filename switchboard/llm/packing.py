@@ -31,14 +31,22 @@ BATCH = 256
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint, ids binary"
 
 
-def _pieces(tokenizer: str, length: int, with_ids: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _pieces(tokenizer: str, length: int, with_ids: bool, narrow: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text_encoder = encoder(tokenizer)
+        if narrow and text_encoder.size > 1 << 16:
+            raise ValueError(f"the ids of {tokenizer} don't fit into 16 bits")
+
+        def kept(part: bytes) -> bytes | None:
+            if narrow:
+                part = np.frombuffer(part, dtype="<u4").astype("<u2").tobytes()
+            return part if with_ids else None
+
         for rows in batches:
             for at in range(0, len(rows), BATCH):
                 some = rows.iloc[at : at + BATCH]
                 out = [
-                    (doc_id, start // 4, len(part) // 4, len(ids) // 4, zlib.crc32(part), part if with_ids else None)
+                    (doc_id, start // 4, len(part) // 4, len(ids) // 4, zlib.crc32(part), kept(part))
                     for doc_id, ids in zip(some["doc_id"].astype("Int64"), text_encoder.encode(some["text"]))
                     for start in range(0, len(ids), 4 * length)
                     for part in [ids[start : start + 4 * length]]
@@ -49,14 +57,15 @@ def _pieces(tokenizer: str, length: int, with_ids: bool) -> Callable[[Iterator[p
     return cut
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, with_ids: bool = True, narrow: bool = False) -> DataFrame:
     """Every whole text of ``docs`` (``doc_id``, ``text``) as pieces of at most ``length`` tokens, an end token included.
 
     ``start`` counts the document's tokens before the piece.  ``ids``
-    (little-endian unsigned 32-bit) can be left out where only places matter.
+    (little-endian unsigned 32-bit, or 16-bit if ``narrow``) can be left out
+    where only places matter; ``ids_crc32`` is that of the 32-bit ids.
     A null or empty text is its end token.
     """
-    return docs.select("doc_id", "text").mapInPandas(_pieces(tokenizer, length, with_ids), PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInPandas(_pieces(tokenizer, length, with_ids, narrow), PIECE_SCHEMA)
 
 
 def sequence_plan(spark: SparkSession, histogram: np.ndarray, capacity: int) -> DataFrame:

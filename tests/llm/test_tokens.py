@@ -73,6 +73,13 @@ def test_packed_pieces_cover_every_token_once(odd_documents):
     assert sum(len(s["ids"]) for s in sequences(packed).collect()) == 4 * tokens
 
 
+def test_narrow_ids_are_the_same_in_half_the_bytes(odd_documents):
+    pieces = token_pieces(odd_documents, default_tokenizer(), narrow=True).collect()
+    assert len(pieces) > 40
+    for r in pieces:
+        assert zlib.crc32(np.frombuffer(r["ids"], "<u2").astype("<u4").tobytes()) == r["ids_crc32"]
+
+
 def test_empty_table(spark, no_documents, tmp_path):
     write_token_files(no_documents, str(tmp_path / "tokens"), default_tokenizer())
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []

@@ -63,8 +63,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut and pack the documents' tokens into sequences of 2048."""
-    return pack(token_pieces(docs, default_tokenizer()))
+    """Cut and pack the documents' tokens, as unsigned 16-bit ids, into sequences of 2048."""
+    return pack(token_pieces(docs, default_tokenizer(), narrow=True))
 
 
 STAGES = [

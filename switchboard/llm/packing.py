@@ -97,7 +97,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS, step: int = STEP) ->
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"), F.col("length").cast("bigint").alias("tokens"), F.monotonically_increasing_id().alias("uid")), "pieces")
+        F.struct("*").alias("piece"), F.col("length").cast("bigint").alias("tokens"), F.monotonically_increasing_id().alias("uid")), "pieces", "zstd")
     sized = pieces.select("uid", "tokens", F.ceil(F.col("tokens") / step).cast("int").alias("size"))
     capacity = length // step
     histogram = np.zeros(capacity + 1, dtype=np.int64)

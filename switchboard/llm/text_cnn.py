@@ -22,7 +22,7 @@ WIDTHS = (1, 2, 3)
 FILTERS = 16
 WORD = re.compile(r"\w+")
 # Words whose filter responses a worker keeps; beyond that it starts anew.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 # Characters of text that are scored at once.
 PORTION = 500_000
 
@@ -149,7 +149,8 @@ class Scorer:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
-        self.responses = np.zeros((1024, self.columns.shape[1]), dtype=np.float32)
+        # Zeros take no memory until they are written, so that the table need not grow by copying.
+        self.responses = np.zeros((KNOWN_WORDS + PORTION, self.columns.shape[1]), dtype=np.float32)
 
     def _learn(self, words: list[str]) -> None:
         first = len(self.known)

@@ -16,6 +16,11 @@ files does, and so also collapse any copies.  The streaming checkpoint
 records which files were handled, so a restart, or a run with no new files,
 adds nothing; processed files can be archived by the source (``cleanSource``).
 No streaming state is kept.
+
+``compact_tables`` merges the batches so far into tables of one row per key.
+They become current with one small record, written last: readers see the old
+tables or the new ones, and a run that fails changes nothing.  Later batches
+are read beside them until the next merge.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from switchboard.operators.abandoned import dedup_abandoned, typed_abandoned
 from switchboard.operators.calls import add_outcomes, inbound_legs, per_file_calls, pick_lowest_file
+from switchboard.plans.store import Store
 
 LEG_SCHEMA = StructType(
     [StructField(c, StringType()) for c in (
@@ -40,6 +46,9 @@ ABANDONED_SCHEMA = StructType(
     + [StructField("row_ord", LongType())]
 )
 
+# Up to which batch each table is merged.
+MERGED_BATCHES = "name string, last_batch bigint"
+
 INGESTED_CALL_COLUMNS = [
     "call_id", "call_start", "from_number", "customer_type", "ringing_total_sec", "talking_total_sec",
     "is_answered", "is_abandoned",
@@ -95,13 +104,39 @@ def ingest_files(spark: SparkSession, legs_landing: str, abandoned_landing: str,
     abandoned_query.awaitTermination()
 
 
+def _current_rows(spark: SparkSession, target: str, store: Store, name: str) -> DataFrame:
+    """The merged rows of a table and those of all batches since."""
+    none = spark.createDataFrame([], MERGED_BATCHES)
+    merged = {r["name"]: r["last_batch"] for r in store.table("merged_batches", none).collect()}  # one row per table
+    rows = spark.read.parquet(f"{target}/{name}").where(F.col("batch_id") > merged.get(name, -1)).drop("batch_id")
+    return store.table(name, rows.limit(0)).unionByName(rows)
+
+
+def _merged(spark: SparkSession, target: str) -> Store:
+    return Store(spark, f"{target}/merged")
+
+
+def compact_tables(spark: SparkSession, target: str) -> None:
+    """Merge all batches into one row per call and one per abandon, as a new version of both tables.
+
+    Meant to run between ingestions.  A row keeps its ``src_file``, so that a
+    file that arrives later can still win.
+    """
+    store = _merged(spark, target)
+    last = [(name, spark.read.parquet(f"{target}/{name}").agg(F.max("batch_id").cast("bigint")).first()[0]) for name in ("calls", "abandoned")]
+    calls = _current_rows(spark, target, store, "calls")
+    lowest = calls.groupBy("call_id").agg(F.min_by(F.struct(*calls.columns), "src_file").alias("c")).select("c.*")
+    abandoned = dedup_abandoned(_current_rows(spark, target, store, "abandoned"), strip=False)
+    store.commit({"calls": lowest, "abandoned": abandoned, "merged_batches": spark.createDataFrame(last, MERGED_BATCHES)})
+
+
 def read_calls(spark: SparkSession, target: str) -> DataFrame:
     """The current calls table: per call_id the rolled-up row of the lowest src_file."""
-    stored = spark.read.parquet(f"{target}/calls").drop("batch_id")
+    stored = _current_rows(spark, target, _merged(spark, target), "calls")
     return add_outcomes(pick_lowest_file(stored)).select(*INGESTED_CALL_COLUMNS)
 
 
 def read_abandoned(spark: SparkSession, target: str) -> DataFrame:
     """The current abandoned table: first line per (caller_id, call_time), cleaned, untagged and unweeked."""
-    stored = spark.read.parquet(f"{target}/abandoned").drop("batch_id")
+    stored = _current_rows(spark, target, _merged(spark, target), "abandoned")
     return typed_abandoned(dedup_abandoned(stored, strip=False))

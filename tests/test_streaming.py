@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from switchboard.operators.abandoned import clean_abandoned
 from switchboard.operators.calls import add_outcomes, calls_without_weeks
-from switchboard.streaming.ingest import INGESTED_CALL_COLUMNS, ingest_files, read_abandoned, read_calls
+from switchboard.plans.store import Store
+from switchboard.streaming.ingest import INGESTED_CALL_COLUMNS, compact_tables, ingest_files, read_abandoned, read_calls
 
 LEG_COLS = ("src_file string, row_ord bigint, call_time string, call_id string, from_number string, "
             "to_number string, direction string, status string, ringing string, talking string, activity string, "
@@ -91,3 +93,39 @@ def test_replayed_batch_changes_nothing(spark):
     legs = spark.createDataFrame(LEGS, LEG_COLS)
     _append_batch(per_file_calls(inbound_legs(legs)), 0, f"{args['target']}/calls")
     assert sorted(read_calls(spark, args["target"]).collect()) == before
+
+
+def test_merged_tables_hold_one_row_per_call_and_take_later_files(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="ingest-merge-")
+    args = dict(legs_landing=f"{base}/landing/legs", abandoned_landing=f"{base}/landing/abandoned",
+                target=f"{base}/tables", checkpoint=f"{base}/checkpoint", files_per_batch=1)
+
+    def tables():
+        return [sorted(read(spark, args["target"]).collect(), key=str) for read in (read_calls, read_abandoned)]
+
+    _land(spark, LEGS, LEG_COLS, args["legs_landing"], {"f_b.csv", "f_c.csv"})
+    _land(spark, ABANDONS, AB_COLS, args["abandoned_landing"], {"a_b.csv", "a_c.csv"})
+    ingest_files(spark, **args)
+    before = tables()
+    # A merge that ends before its last step changes nothing.
+    with monkeypatch.context() as broken:
+        broken.setattr(Store, "_newest", lambda self: (99, {}) if getattr(self, "version", None) == 0 else (0, {}))
+        with pytest.raises(RuntimeError):
+            compact_tables(spark, args["target"])
+    assert tables() == before
+    compact_tables(spark, args["target"])
+    assert tables() == before
+    store = Store(spark, f"{args['target']}/merged")
+    rows = spark.read.parquet(f"{store.path}/{store.folders['calls'][0]}")
+    assert rows.count() == rows.select("call_id").distinct().count() == 3
+
+    # The file that comes last has the first name, so its lines win, also over merged ones.
+    _land(spark, LEGS, LEG_COLS, args["legs_landing"], {"f_a.csv"})
+    _land(spark, ABANDONS, AB_COLS, args["abandoned_landing"], {"a_a.csv"})
+    ingest_files(spark, **args)
+    calls = add_outcomes(calls_without_weeks(spark.createDataFrame(LEGS, LEG_COLS)).drop("is_answered", "is_abandoned"))
+    abandoned = clean_abandoned(spark.createDataFrame(ABANDONS, AB_COLS))
+    expected = [sorted(df.collect(), key=str) for df in (calls.select(*INGESTED_CALL_COLUMNS), abandoned)]
+    assert tables() == expected
+    compact_tables(spark, args["target"])
+    assert tables() == expected

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from switchboard.config import FEED_SENDER
 from switchboard.plans.feeds import Feeds
+from switchboard.plans.store import Store
 from switchboard.session import work_path
 from switchboard.sources import mail
 from switchboard.sources.tables import MAIL_MESSAGES
@@ -49,3 +50,18 @@ def load_fixed_width_feed(spark: SparkSession, folder: str, target: str | None =
 def select_feed_attachments(spark: SparkSession, folder: str, sender: str = FEED_SENDER) -> DataFrame:
     """Decoded spreadsheet attachments of the feed sender's unread messages."""
     return mail.select_feed_attachments(Feeds(spark, folder).table(MAIL_MESSAGES), sender)
+
+
+def customer_vehicle_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Every version of each customer's vehicle record from the mailed feed, with the time during which it held.
+
+    The records stay in ``store`` (a new one if none is given), which each
+    load extends.  Mail that arrives late, or twice, leads to the same history
+    as all mail at once.
+    """
+    history = Store(spark, store or work_path(spark, "vehicle_history"))
+    records = mail.vehicle_records(mail.parse_lines(Feeds(spark, folder).table(MAIL_MESSAGES)))
+    none = records.limit(0)
+    known = history.table("vehicle_records", none).select("message_id").distinct()
+    history.commit({}, {"vehicle_records": (none, records.join(known, "message_id", "left_anti").select(*records.columns))})
+    return mail.vehicle_versions(history.table("vehicle_records", none))

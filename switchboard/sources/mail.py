@@ -7,7 +7,7 @@ than failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchboard.config import FEED_ATTACHMENT_MARKERS, FIXED_WIDTH_LAYOUT, FIXED_WIDTH_LINE_LENGTH
@@ -99,6 +99,29 @@ def latest_customer_vehicles(parsed: DataFrame) -> DataFrame:
     return last.select("customer_number", "vehicle_number", *[F.col(f"r.{c}").alias(c) for c in others])
 
 
+def vehicle_records(parsed: DataFrame) -> DataFrame:
+    """Accepted lines with the time of their message; of lines for one customer's vehicle with equal times the last."""
+    keys = ["customer_number", "vehicle_number", "received_at"]
+    fields = F.struct("message_id", "line_no", *[c for c in FEED_COLUMNS if c not in keys])
+    return parsed.where(F.col("status") == "ok").groupBy(*keys).agg(F.max_by(fields, F.struct("message_id", "line_no")).alias("r")).select(*keys, "r.*")
+
+
+def vehicle_versions(records: DataFrame) -> DataFrame:
+    """Every version of each customer's vehicle record and the time during which it held.
+
+    ``records`` come from ``vehicle_records``, also of several loads.  A
+    record that repeats the one before it starts no version.
+    """
+    keys = ["customer_number", "vehicle_number"]
+    others = [c for c in FEED_COLUMNS if c not in keys]
+    vehicle = Window.partitionBy(*keys).orderBy("received_at")
+    last = records.groupBy(*keys, "received_at").agg(F.max_by(F.struct(*others), F.struct("message_id", "line_no")).alias("r"))
+    changed = last.withColumn("before", F.lag("r").over(vehicle)).where(~F.col("r").eqNullSafe(F.col("before")))
+    return changed.select(
+        *keys, F.row_number().over(vehicle).alias("version"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(vehicle).alias("valid_to"), *[F.col("r")[c].alias(c) for c in others])
+
+
 def upsert_customer_vehicles(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Whole-row replace on (customer_number, vehicle_number)."""
     keys = ["customer_number", "vehicle_number"]

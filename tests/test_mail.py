@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+
+from pyspark.sql import functions as F
 
 from switchboard.plans import feed
 from switchboard.sources import mail
+from switchboard.sources.tables import MAIL_MESSAGES, read_table, table_path
 
 
 def line(**fields) -> str:
@@ -55,3 +59,16 @@ def test_attachments_match_sender_exactly(spark, mid_dir):
     assert {r["message_id"] for r in other_case}.isdisjoint({r["message_id"] for r in default})
     for r in default:
         assert r["name"].endswith(".xlsx") and r["size"] == len(r["content"])
+
+
+def test_vehicle_history_is_the_same_for_mail_in_portions(spark, odd_dir):
+    """Every second message first, then all of them, those again."""
+    whole = feed.customer_vehicle_history(spark, odd_dir).collect()
+    base = tempfile.mkdtemp(prefix="vehicle-history-")
+    messages = read_table(spark, odd_dir, MAIL_MESSAGES)
+    for name, some in (("half", messages.where(F.crc32("message_id") % 2 == 0)), ("all", messages)):
+        some.write.parquet(table_path(f"{base}/{name}", MAIL_MESSAGES))
+        got = feed.customer_vehicle_history(spark, f"{base}/{name}", f"{base}/store")
+    assert sorted(got.collect(), key=str) == sorted(whole, key=str) and len(whole) > 0
+    current = got.where("valid_to is null").drop("version", "valid_from", "valid_to")
+    assert sorted(current.collect(), key=str) == sorted(feed.load_fixed_width_feed(spark, odd_dir).select(*current.columns).collect(), key=str)

@@ -14,7 +14,7 @@ from switchboard.session import work_path
 from switchboard.sources import mail
 from switchboard.sources.tables import CLIENT_ACCOUNTS, MAIL_MESSAGES, RAW_ABANDONED, RAW_LEGS, TRADE_NUMBERS, table_path
 
-SWITCHBOARD_NUMBER = "01 100 0100"
+EXAMPLE_NUMBER = "01 100 0100"
 
 
 def first_customer_numbers(feeds: Feeds) -> list[str]:
@@ -29,12 +29,12 @@ def erase_callers(spark: SparkSession, folder: str, numbers: Sequence[str] | Non
     """Write copies of the raw tables without ``numbers`` and what is stored about their owners; return what changed.
 
     The copies go to ``target``, by default a new folder; the tables stay as
-    they are.  Without ``numbers``, an example is erased: the switchboard's own
-    number and those of the mailed feed's first customer.
+    they are.  Without ``numbers``, an example is erased: EXAMPLE_NUMBER and
+    those of the mailed feed's first customer.
     """
     f = Feeds(spark, folder)
     if numbers is None:
-        numbers = [SWITCHBOARD_NUMBER, *first_customer_numbers(f)]
+        numbers = [EXAMPLE_NUMBER, *first_customer_numbers(f)]
     written = spark.createDataFrame([(n,) for n in numbers], "number string")
     listed = e.Listed([r[0] for r in written.select(match_key(strip_float_residue(F.col("number")))).collect()])
     marked = {

@@ -10,7 +10,7 @@ from switchboard.operators import directory as d
 from switchboard.operators.abandoned import trade_match_keys
 from switchboard.operators.contacts import abandon_id
 from switchboard.operators.privacy import name_pseudonym, phone_pseudonym, redact_activity as redact
-from switchboard.plans.feeds import Feeds
+from switchboard.plans.feeds import Feeds, stored
 from switchboard.session import work_path
 from switchboard.sources.tables import CLIENT_ACCOUNTS, TRADE_NUMBERS
 
@@ -42,7 +42,7 @@ def match_directory(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_tag_trade(spark: SparkSession, folder: str, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Abandons tagged trade when their number is at least ``threshold`` similar to a trade caller's."""
     f = Feeds(spark, folder)
-    return d.fuzzy_tag_trade(f.untyped_abandoned, trade_match_keys(f.calls), threshold)
+    return d.fuzzy_tag_trade(f.untyped_abandoned, trade_match_keys(f.calls), threshold, stored)
 
 
 def load_enriched_calls(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchboard.config import ACTIVITY_JOINER, INBOUND_DIRECTIONS, STATUS_JOINER
@@ -12,6 +14,9 @@ from switchboard.operators.calls import timed_legs
 from switchboard.sources.tables import LEG_EXPORT_COLUMNS
 
 STATUS_PRIORITY = {"Answered": 0, "Unanswered": 1}
+# Seconds of a day, and files that are compared with as many others at once.
+DAY = 86_400
+FILES_BLOCK = 256
 
 
 def dedup_by_status(raw_legs: DataFrame) -> DataFrame:
@@ -113,42 +118,64 @@ def rollup_all_directions(raw_legs: DataFrame) -> DataFrame:
     )
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def _compare_days(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare each file of one block with each of the other on one day: common seconds, and each side's within both ranges."""
+    one, other = (rows[rows["block"] == rows[side].iloc[0]] for side in ("one", "other"))
+    apart, found = rows["one"].iloc[0] != rows["other"].iloc[0], []
+    if len(one) and len(other):
+        names, firsts, lasts = (other[c].to_numpy() for c in ("src_file", "first", "last"))
+        theirs = [np.sort(s) for s in other["seconds"]]
+        owner, pooled = np.repeat(np.arange(len(theirs)), [len(s) for s in theirs]), np.concatenate(theirs).astype(int)
+        # Seconds of each of the others up to the start and the end of each file of the first block.
+        before = np.array([np.searchsorted(s, one["first"], "left") for s in theirs])
+        until = np.array([np.searchsorted(s, one["last"], "right") for s in theirs])
+        for i, (name, first, last, seconds) in enumerate(zip(one["src_file"], one["first"], one["last"], one["seconds"])):
+            ours, has = np.sort(seconds), np.zeros(DAY, dtype=bool)
+            has[ours.astype(int)] = True
+            shared = np.bincount(owner[has[pooled]], minlength=len(theirs))
+            mine = np.searchsorted(ours, lasts, "right") - np.searchsorted(ours, firsts, "left")
+            yours = until[:, i] - before[:, i]
+            lower = names > name
+            meet = (np.maximum(firsts, first) <= np.minimum(lasts, last)) & (lower | apart)
+            found.append(pd.DataFrame({
+                "file_a": np.where(lower, name, names)[meet], "file_b": np.where(lower, names, name)[meet], "shared": shared[meet],
+                "in_a": np.where(lower, mine, yours)[meet], "in_b": np.where(lower, yours, mine)[meet]}))
+    return pd.concat(found) if found else pd.DataFrame({c: [] for c in ("file_a", "file_b", "shared", "in_a", "in_b")})
+
+
 def file_overlap(raw_legs: DataFrame) -> DataFrame:
     """Pairs of export files whose time ranges overlap, with shared and one-sided timestamps.
 
-    Candidate pairs come from an equi-join on the calendar dates each file
-    covers, so no all-pairs product is formed; each file's distinct
-    timestamps are then matched to its pairs by file name.
+    A file's distinct timestamps of a day are one row.  The files of a day are
+    compared in blocks, so that a timestamp is copied once for each block and
+    not for each overlapping file; a pair's counts are summed over its days.
     """
-    legs = timed_legs(raw_legs).select("src_file", "call_ts")
+    legs = timed_legs(raw_legs).where(F.col("src_file").isNotNull()).select("src_file", "call_ts")
     bounds = legs.groupBy("src_file").agg(F.min("call_ts").alias("lo"), F.max("call_ts").alias("hi"))
-    days = bounds.select("src_file", "lo", "hi", F.explode(
-        F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day"))
-    a, b = days.alias("a"), days.alias("b")
-    pairs = (
-        a.join(b, (F.col("a.day") == F.col("b.day")) & (F.col("a.src_file") < F.col("b.src_file")))
-        .where((F.col("a.lo") < F.col("b.hi")) & (F.col("b.lo") < F.col("a.hi")))
-        .select(F.col("a.src_file").alias("file_a"), F.col("b.src_file").alias("file_b"),
-                F.greatest("a.lo", "b.lo").alias("window_start"), F.least("a.hi", "b.hi").alias("window_end"))
-        .distinct()
-    )
-    stamps = legs.distinct()
-    sides = []
-    for side, file_col in (("a", "file_a"), ("b", "file_b")):
-        s = stamps.withColumnRenamed("src_file", file_col)
-        sides.append(
-            pairs.join(s, file_col)
-            .where(F.col("call_ts").between(F.col("window_start"), F.col("window_end")))
-            .select("file_a", "file_b", "window_start", "window_end", "call_ts",
-                    F.lit(side == "a").alias("in_a"), F.lit(side == "b").alias("in_b"))
-        )
-    per_ts = sides[0].unionByName(sides[1]).groupBy("file_a", "file_b", "window_start", "window_end", "call_ts").agg(
-        F.bool_or("in_a").alias("in_a"), F.bool_or("in_b").alias("in_b"))
-    counts = per_ts.groupBy("file_a", "file_b").agg(
-        F.count_if(F.col("in_a") & F.col("in_b")).alias("shared"),
-        F.count_if(F.col("in_a") & ~F.col("in_b")).alias("only_a"),
-        F.count_if(~F.col("in_a") & F.col("in_b")).alias("only_b"),
+    seconds = legs.groupBy("src_file", F.to_date("call_ts").alias("day")).agg(
+        F.collect_set(_second_of_day(F.col("call_ts"))).alias("seconds"))
+    # A file also takes part on the days within its range that it has no leg of.
+    covered = bounds.select("src_file", "lo", "hi", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("day")).select(
+        "src_file", "day",
+        F.when(F.to_date("lo") == F.col("day"), _second_of_day(F.col("lo"))).otherwise(0).alias("first"),
+        F.when(F.to_date("hi") == F.col("day"), _second_of_day(F.col("hi"))).otherwise(DAY - 1).alias("last"))
+    blocks = covered.groupBy("day").agg(F.ceil(F.count(F.lit(1)) / FILES_BLOCK).cast("int").alias("blocks"))
+    dealt = (
+        covered.join(seconds, ["src_file", "day"], "left").join(blocks, "day")
+        .withColumn("seconds", F.coalesce("seconds", F.array().cast("array<int>")))
+        .withColumn("block", F.pmod(F.xxhash64("src_file"), "blocks").cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("day", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"), "block",
+                "src_file", "first", "last", "seconds")
     )
-    return pairs.join(counts, ["file_a", "file_b"], "left").select(
-        "file_a", "file_b", "window_start", "window_end",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("shared", "only_a", "only_b")])
+    counts = dealt.groupBy("day", "one", "other").applyInPandas(
+        _compare_days, "file_a string, file_b string, shared bigint, in_a bigint, in_b bigint",
+    ).groupBy("file_a", "file_b").agg(*[F.sum(c).alias(c) for c in ("shared", "in_a", "in_b")])
+    a, b = (bounds.select(F.col("src_file").alias(f"file_{x}"), F.col("lo").alias(f"lo_{x}"), F.col("hi").alias(f"hi_{x}")) for x in "ab")
+    return counts.join(a, "file_a").join(b, "file_b").where("lo_a < hi_b AND lo_b < hi_a").select(
+        "file_a", "file_b", F.greatest("lo_a", "lo_b").alias("window_start"), F.least("hi_a", "hi_b").alias("window_end"),
+        "shared", (F.col("in_a") - F.col("shared")).alias("only_a"), (F.col("in_b") - F.col("shared")).alias("only_b"))

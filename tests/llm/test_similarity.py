@@ -92,3 +92,24 @@ def test_sets_meet_in_a_leaf_of_any_size():
             np.minimum.at(labels, a.to_numpy(), labels[b.to_numpy()])
     met = np.mean(labels[::2] == labels[1::2])
     assert met > 0.97 and len(np.unique(labels)) > 2900
+
+
+def alike_by_turns(pairs: int) -> pd.DataFrame:
+    """Sketches (made up) of one leaf, in which sets ``i`` and ``i + pairs`` agree in every other place only."""
+    rng = np.random.default_rng(6)
+    one = rng.integers(0, 256, (pairs, similarity_join.SKETCH), dtype=np.uint8)
+    other = one.copy()
+    other[:, 1::2] += 1
+    return pd.DataFrame({"leaf": 1, "set_id": np.arange(2 * pairs), "sketch": [s.tobytes() for s in np.concatenate([one, other])]})
+
+
+def test_all_sets_of_a_large_leaf_are_compared():
+    links = pd.concat(similarity_join._compare_leaves(iter([alike_by_turns(1500)])))
+    assert {(min(a, b), max(a, b)) for a, b in zip(links["a"], links["b"])} == {(i, i + 1500) for i in range(1500)}
+
+
+def test_a_very_large_leaf_is_spread_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "LEAF", 64)
+    rows = [(int(r.set_id), [int(r.leaf)], bytearray(r.sketch)) for r in alike_by_turns(150).itertuples()]
+    clusters = similarity_join.candidate_clusters(spark.createDataFrame(rows, "set_id bigint, leaves array<bigint>, sketch binary"))
+    assert {(r["set_id"], r["cluster"]) for r in clusters.collect()} == {(i, i % 150) for i in range(300)}

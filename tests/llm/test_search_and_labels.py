@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from switchboard.llm.license_scan import NOTICES, scan_licenses
-from switchboard.llm.toxicity import held_out, score_toxicity, train_toxicity
+from switchboard.llm.toxicity import held_out, score_toxicity, train_toxicity, with_possible_ids
 from switchboard.llm.vector_search import top_products
 from tests.llm.conftest import prose
 
@@ -86,6 +86,26 @@ def test_toxicity_is_learned_from_words_it_was_shown_and_their_forms(spark):
     assert len(unseen) > 200 and right / len(unseen) > 0.95
 
 
+def test_toxicity_is_learned_from_all_labels(spark):
+    # Made-up abuse of two kinds.  The second is only in the last fifth of the ids by their hash.
+    ids = [r["id"] for r in spark.range(5000).orderBy(F.xxhash64("id")).collect()]
+    texts = [(i, f"{prose(i, 8)} {'muttrel' if place < 4000 else 'grumblo'} {prose(i + 9000, 3)}") for place, i in enumerate(ids)]
+    docs = spark.createDataFrame([*texts, *((i, prose(i, 12)) for i in range(5000, 7000))], "doc_id bigint, text string").repartition(3)
+    labels = docs.select("doc_id", (F.col("doc_id") < 5000).cast("int").alias("toxic"))
+    unseen = score_toxicity(docs, train_toxicity(docs, labels)).where(held_out(F.col("doc_id")))
+    second = [r["toxicity"] >= 0.5 for r in unseen.where("text like '%grumblo%'").collect()]
+    clean = [r["toxicity"] < 0.5 for r in unseen.where("doc_id >= 5000").collect()]
+    assert len(second) > 150 and sum(second) / len(second) > 0.95
+    assert len(clean) > 300 and sum(clean) / len(clean) > 0.95
+
+
+def test_only_texts_with_possible_ids_are_kept(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    ids = docs.where("doc_id % 10 = 3").select("doc_id")
+    kept = {r["doc_id"] for r in with_possible_ids(docs, ids, 2000).collect()}
+    assert set(range(3, 20_000, 10)) <= kept and len(kept) < 5000
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
     assert train_toxicity(odd_documents, labels) is None

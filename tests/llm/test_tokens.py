@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from switchboard.llm import tokens
 from switchboard.llm.packing import pack, sequences, token_pieces
 from switchboard.llm.token_files import matrix_of, read_shards, read_token_files, write_token_files
 from switchboard.llm.tokens import END_ID, default_tokenizer, encoder
 from switchboard.llm.wavelet import WaveletMatrix
+from tests.llm.conftest import prose
 
 # Made-up strings with what tokenizers treat in special ways.
 ODD_TEXTS = ["", "  ", "\x01 a\x01b", "ΑΣ ΣΑΣ. Σ", "İI ı", "é, ́x", ",.", "a., it's don't. 'll", "<|endoftext|> a<|startoftext|>b",
@@ -25,6 +27,18 @@ def test_words_in_turn_equal_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == whole_ids(text), repr(text)
 
 
+def test_words_met_again_are_not_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 60)
+    text_encoder = tokens.TextEncoder(default_tokenizer())
+    texts = [f"été, naïve 12,5 common words. {prose(i, 40)}" for i in range(12)]
+    encoded, encode = [], text_encoder._encode
+    monkeypatch.setattr(text_encoder, "_encode", lambda text: encoded.append(text) or encode(text))
+    for text in texts:
+        assert np.frombuffer(text_encoder.encode([text], None)[0], "<u4").tolist() == whole_ids(text)
+    assert sum(text.count("naïve") for text in encoded) == 1
+    assert len(text_encoder.known) + len(text_encoder.before) < 250
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 5000])
 def test_wavelet_matrix_answers_like_the_plain_ids(size):
     ids = np.random.default_rng(size).integers(0, 37, size)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 
 from switchboard.llm.line_dedup import delete_repeated_blocks
+from switchboard.session import ensure_checkpoint_dir
 from tests.llm.conftest import prose
 
 
@@ -88,3 +90,15 @@ def test_odd_rows(odd_documents, no_documents):
     assert left[104] == ""  # a copy of an earlier one
     assert {r["text"] for r in after if r["doc_id"] == 5} == {prose(5, 55)}  # repeated rows stay alike
     assert delete_repeated_blocks(no_documents).collect() == []
+
+
+def test_work_tables_go_once_they_are_used(spark):
+    def folders():
+        base = Path(ensure_checkpoint_dir(spark).removeprefix("file:")) / "switchboard"
+        return {p for name in ("stretches", "repeated-keys", "shared-stretches") for p in (base / name).glob("*")}
+
+    before = folders()
+    rows = [(i, prose(i % 3, 80)) for i in range(6)]
+    made = delete_repeated_blocks(spark.createDataFrame(rows, "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r["text"] == "" for r in made] == [False] * 3 + [True] * 3
+    assert folders() == before

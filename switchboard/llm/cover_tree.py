@@ -3,13 +3,14 @@
 One more component lifts all vectors to the same length, so they lie on a
 sphere and a high inner product means a small angle.  Each level of the tree
 covers its vectors with narrower caps than the one above.  A cap's centre and
-width bound the inner product of everything below it with any query.
+width bound the inner product of everything below it with any query.  Queries
+go down the tree together, so that bounds and scores are products of matrices.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,8 +20,12 @@ LEAF = 64
 NARROWER = 0.75
 # Children of a node.  Where vectors lie in all directions, more would be nodes of a single vector each.
 CHILDREN = 16
+# Leaves that each query reads first, to learn how good a score has to be.
+FIRST = 4
 # Scores beyond the range of a bigint count as its limits.
 MOST = 2**63 - 1
+# Stands for a score that isn't known or doesn't count.
+NONE = -MOST - 1
 
 
 @dataclass
@@ -36,16 +41,9 @@ class Window:
     same: bool
     best: list[tuple[int, int, int]] = field(default_factory=list)
 
-    @property
-    def least(self) -> int:
-        """What a score has to reach to change the result."""
-        return max(self.low, self.best[-1][0]) if len(self.best) >= self.k else self.low
-
     def offer(self, scores: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-        fits = np.flatnonzero((scores >= self.least) & (scores <= self.high))
-        if fits.size:
-            new = zip(scores[fits].tolist(), ids[fits].tolist(), rows[fits].tolist())
-            self.best = sorted([*self.best, *new], key=lambda s: (-s[0], s[1], s[2]))[: self.k]
+        new = zip(scores.tolist(), ids.tolist(), rows.tolist())
+        self.best = sorted([*self.best, *new], key=lambda s: (-s[0], s[1], s[2]))[: self.k]
 
 
 class CoverTree:
@@ -64,7 +62,9 @@ class CoverTree:
         if self.order:  # a leaf's vectors side by side
             order = np.concatenate(self.order)
             self.vectors, self.ids, self.rows, self.labels = vectors[order], ids[order], rows[order], labels[order]
-        self.angle = np.array(self.angle)
+        self.plain = self.vectors.astype(np.float64)
+        self.angle, self.leaf = np.array(self.angle), np.array(self.leaf, dtype=bool)
+        self.first, self.end = np.array(self.first, dtype=np.int64), np.array(self.end, dtype=np.int64)
         self.directions = self.on_sphere[np.array(self.centre, dtype=np.int64)]
 
     def _cover(self, members: np.ndarray, centre: int, far: np.ndarray, radius: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,43 +113,92 @@ class CoverTree:
                     self.end.append(nodes + len(below))
             level = below
 
-    def _exact(self, at: slice, query: np.ndarray, reach: float) -> np.ndarray:
-        """Inner products of a leaf's vectors with a query, all of which ``reach`` bounds, without overflow."""
+    def _exact(self, at: slice, queries: np.ndarray, reach: float) -> np.ndarray:
+        """Inner products of neighbouring vectors with queries, all of which ``reach`` bounds, without rounding or overflow."""
+        if reach < 2**52:
+            return (self.plain[at] @ queries.T.astype(np.float64)).astype(np.int64)
         if reach < 2**62:
-            return self.vectors[at] @ query
-        return np.clip(self.vectors[at].astype(object) @ query.astype(object), -MOST, MOST).astype(np.int64)
+            return self.vectors[at] @ queries.T
+        return np.clip(self.vectors[at].astype(object) @ queries.T.astype(object), -MOST, MOST).astype(np.int64)
+
+    def _reached(self, queries: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leaves that may hold a score from ``low`` to ``high``, and the most that each query can score there (if it can't, -inf)."""
+        reach = sizes * self.length
+        room = 1e-6 * reach + 1e-3
+        towards = np.column_stack([queries / np.where(sizes > 0, sizes, 1.0)[:, None], np.zeros(len(queries))]).T
+        nodes, leaves, bounds = np.zeros(1, dtype=np.int64), [], []
+        while len(nodes):
+            angle, width = np.arccos(np.clip(self.directions[nodes] @ towards, -1.0, 1.0)), self.angle[nodes][:, None]
+            most = reach * np.cos(np.maximum(angle - width, 0.0)) + room
+            least = reach * np.cos(np.minimum(angle + width, np.pi)) - room
+            most[(most < low) | (least > high)] = -np.inf
+            met = (most > -np.inf).any(axis=1)
+            leaf = self.leaf[nodes]
+            leaves.append(nodes[met & leaf])
+            bounds.append(most[met & leaf])
+            inner = nodes[met & ~leaf]
+            nodes = np.concatenate([np.arange(a, b) for a, b in zip(self.first[inner], self.end[inner])] or [inner])
+        found = np.concatenate(leaves)
+        order = np.argsort(self.first[found])
+        return found[order], np.concatenate(bounds)[order]
+
+    def search_all(self, queries: np.ndarray, own_rows: np.ndarray, labels: np.ndarray, low: np.ndarray, high: np.ndarray,
+                   k: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best scores in each window of each query, but for the query's own row.
+
+        ``low`` and ``high`` have a row for each query and a column for each
+        window; ``same`` asks for the query's label, otherwise for others.
+        Returns the numbers of queries and windows, and the vectors' places in
+        the tree with their scores.  Leaves are skipped if no window reaches
+        between their bounds or what is found is already better.
+        """
+        if not len(self.centre) or not len(queries):
+            return (np.zeros(0, dtype=np.int64),) * 4
+        sizes = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+        least, most = low.min(axis=1), high.max(axis=1)
+        # The kth score below this is enough for all windows that aren't empty.
+        lowest_end = np.where(low <= high, high, MOST).min(axis=1)[:, None]
+        leaves, bounds = self._reached(queries, sizes, least, most)
+        first, end = self.first[leaves], self.end[leaves]
+        scores = np.full((len(queries), len(self.vectors)), NONE)
+        barred = ((self.labels == labels[:, None]) != same) | (self.rows == own_rows[:, None])
+
+        def read(need: np.ndarray) -> np.ndarray:
+            """Score the leaves that queries need, and tell what a score has to reach to change the result."""
+            # Leaves side by side that the same queries need are one product.
+            parts = np.flatnonzero((need[1:] != need[:-1]).any(axis=1) | (first[1:] != end[:-1])) + 1
+            for a, b in pairwise([0, *parts.tolist(), len(need)]):
+                who = np.flatnonzero(need[a]) if b else []
+                if len(who):
+                    at = slice(int(first[a]), int(end[b - 1]))
+                    scores[who, at] = self._exact(at, queries[who], float(sizes[who].max()) * self.length).T
+            np.copyto(scores, NONE, where=barred)
+            if scores.shape[1] < k:
+                return least
+            kth = np.partition(np.where(scores <= lowest_end, scores, NONE), -k, axis=1)[:, -k]
+            return np.maximum(least, kth)
+
+        if len(leaves) > FIRST:
+            need = np.zeros(bounds.shape, dtype=bool)
+            np.put_along_axis(need, np.argpartition(-bounds, FIRST, axis=0)[:FIRST], True, axis=0)
+            least = read(need & (bounds > -np.inf))
+        least = read((bounds >= least) & (bounds > -np.inf))
+
+        query, place = np.nonzero((scores >= least[:, None]) & (scores <= most[:, None]))
+        score = scores[query, place]
+        order = np.lexsort((self.rows[place], self.ids[place], -score, query))
+        query, place, score = query[order], place[order], score[order]
+        found = []
+        for window in range(low.shape[1]):
+            fits = np.flatnonzero((score >= low[query, window]) & (score <= high[query, window]))
+            rank = np.arange(len(fits)) - np.searchsorted(query[fits], query[fits])
+            best = fits[rank < k]
+            found.append((query[best], np.full(len(best), window), place[best], score[best]))
+        return tuple(np.concatenate(column) for column in zip(*found))
 
     def search(self, query: np.ndarray, own_row: int, label: int, windows: list[Window]) -> None:
-        """Add to every window what the tree has for it, but for the query's own row.
-
-        The node with the highest bound comes first.  A node is skipped if no
-        window reaches between its bounds or what is found is already better.
-        """
-        if not self.centre:
-            return
-        size = float(np.sqrt((query.astype(np.float64) ** 2).sum()))
-        reach, room = size * self.length, 1e-6 * size * self.length + 1e-3
-        towards = np.append(query / size if size else query, 0.0)
-
-        def bounds(first: int, end: int) -> list[tuple[float, int, float]]:
-            angle = np.arccos(np.clip(self.directions[first:end] @ towards, -1.0, 1.0))
-            most = reach * np.cos(np.maximum(angle - self.angle[first:end], 0.0)) + room
-            least = reach * np.cos(np.minimum(angle + self.angle[first:end], np.pi)) - room
-            return list(zip((-most).tolist(), range(first, end), least.tolist()))
-
-        heap = bounds(0, 1)
-        while heap:
-            negative, node, least = heapq.heappop(heap)
-            if not any(-negative >= w.least and least <= w.high for w in windows):
-                continue
-            if not self.leaf[node]:
-                for child in bounds(self.first[node], self.end[node]):
-                    heapq.heappush(heap, child)
-                continue
-            at = slice(self.first[node], self.end[node])
-            scores = self._exact(at, query, reach)
-            best = scores.max()
-            for window in windows:
-                if best >= window.least:
-                    fits = ((self.labels[at] == label) == window.same) & (self.rows[at] != own_row)
-                    window.offer(scores[fits], self.ids[at][fits], self.rows[at][fits])
+        """Add to every window what the tree has for it, but for the query's own row."""
+        for w in windows:
+            *_, place, score = self.search_all(
+                query[None], np.array([own_row]), np.array([label]), np.array([[w.low]]), np.array([[w.high]]), w.k, w.same)
+            w.offer(score, self.ids[place], self.rows[place])

@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchboard.llm import cover_tree
 from switchboard.llm.cover_tree import MOST, CoverTree
 from switchboard.llm.tables import stored
 from switchboard.llm.vector_search import usable, whole_components
@@ -29,35 +28,37 @@ LAST_ID = 2**63 - 1
 FOUND = "anchor_row bigint, part int, row bigint, vec_id bigint, score bigint"
 
 
-def _searched(positives: int | None, negatives: int | None):
-    """Search each pair's tree for its anchors: the best of the same label, or of others in the windows of the column ``windows``."""
+def _searched(k: int, same: bool):
+    """Search each pair's tree for the best of its anchors' windows, among vectors of the anchor's label or of others."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, tree = None, None
         for pairs in batches:
             for pair in pairs.itertuples():
-                if len(pair.vectors[0]["vector"]) != len(pair.anchors[0]["vector"]):
+                size, n = len(pair.vector) // len(pair.row), len(pair.anchor_row)
+                if len(pair.anchor_vector) != size * n:
                     continue
-                columns = (np.array([v[c] for v in pair.vectors], dtype=np.int64) for c in ("vector", "vec_id", "row", "label"))
-                tree, found = CoverTree(*columns), []
-                for anchor in pair.anchors:
-                    if positives:
-                        windows = [cover_tree.Window(-MOST, MOST, positives, True)]
-                    else:
-                        windows = [cover_tree.Window(w["low"], w["high"], negatives, False) for w in anchor["windows"]]
-                    tree.search(np.asarray(anchor["vector"]), anchor["row"], anchor["label"], windows)
-                    found += [(anchor["row"], part, row, vec_id, score) for part, w in enumerate(windows) for score, vec_id, row in w.best]
-                yield pd.DataFrame(found, columns=["anchor_row", "part", "row", "vec_id", "score"])
+                if held != pair.row[0]:  # a tree's pairs follow each other
+                    held, tree = pair.row[0], CoverTree(pair.vector.reshape(-1, size), pair.vec_id, pair.row, pair.label)
+                anchor, part, place, score = tree.search_all(
+                    pair.anchor_vector.reshape(n, size), pair.anchor_row, pair.anchor_label,
+                    pair.anchor_low.reshape(n, -1), pair.anchor_high.reshape(n, -1), k, same)
+                yield pd.DataFrame({
+                    "anchor_row": pair.anchor_row[anchor], "part": part, "row": tree.rows[place], "vec_id": tree.ids[place], "score": score})
 
     return search
 
 
-def _dealt(rows: DataFrame, keys: list[str], most: int, name: str, *columns: str) -> DataFrame:
-    """``rows`` as lists of about ``most`` rows that share ``keys``, whatever their number."""
+def _dealt(rows: DataFrame, keys: list[str], most: int, prefix: str, *columns: str) -> DataFrame:
+    """``rows`` as blocks of about ``most`` rows that share ``keys``, whatever their number: an array for each column, lists end to end."""
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / most).alias("parts"))
-    return (
+    lists = {name for name, kind in rows.dtypes if kind.startswith("array")}
+    block = (
         rows.join(F.broadcast(sizes), keys)  # a row for each label group and vector length
         .groupBy(*keys, F.pmod(F.xxhash64("row"), "parts").alias("part"))
-        .agg(F.collect_list(F.struct(*columns)).alias(name)).drop("part")
+        .agg(F.collect_list(F.struct(*columns)).alias("block"))
     )
+    return block.select(*keys, *(
+        (F.flatten(F.col("block")[c]) if c in lists else F.col("block")[c]).alias(prefix + c) for c in columns))
 
 
 def _best(found: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -90,10 +91,12 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         F.pmod(F.xxhash64(F.col("label").cast("bigint")), F.lit(LABEL_GROUPS)).alias("labels"),
         F.monotonically_increasing_id().alias("row")), "labelled-vectors")
     anchors = table.where("is_anchor")
-    trees = stored(_dealt(table, ["size", "labels"], TREE, "vectors", "vector", "vec_id", "row", "label"), "vector-blocks")
+    tree, anchor = ["vector", "vec_id", "row", "label"], ["vector", "row", "label", "low", "high"]
+    trees = stored(_dealt(table, ["size", "labels"], TREE, "", *tree), "vector-blocks")
 
-    own = trees.join(_dealt(anchors, ["size", "labels"], ANCHORS, "anchors", "vector", "row", "label"), ["size", "labels"])
-    alike = _best(own.select("vectors", "anchors").mapInPandas(_searched(positives, None), FOUND), ["anchor_row"], positives)
+    everything = anchors.withColumn("low", F.array(F.lit(-MOST))).withColumn("high", F.array(F.lit(MOST)))
+    own = trees.join(_dealt(everything, ["size", "labels"], ANCHORS, "anchor_", *anchor), ["size", "labels"]).drop("size", "labels")
+    alike = _best(own.mapInPandas(_searched(positives, True), FOUND), ["anchor_row"], positives)
     # A window's ends are the whole numbers next to its shares of the positive's score.
     score = F.col("score").cast("decimal(20,0)")
     window = F.struct(
@@ -102,8 +105,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     wanted = stored(alike.groupBy(F.col("anchor_row").alias("row")).agg(F.array_sort(F.collect_list(window)).alias("windows")), "windows")
 
     # Pairs of blocks, not of rows: a pair stands for a million scores.  Without a key, they spread over all tasks.
-    every = trees.crossJoin(_dealt(anchors.join(wanted, "row"), ["size"], ANCHORS, "anchors", "vector", "row", "label", "windows"))
-    others = _best(every.select("vectors", "anchors").mapInPandas(_searched(None, negatives), FOUND), ["anchor_row", "part"], negatives)
+    places = F.sequence(F.lit(0), F.lit(positives - 1))
+    # Anchors with fewer positives get empty windows for the rest.
+    windows = anchors.join(wanted, "row").select(
+        "size", "vector", "row", "label",
+        F.transform(places, lambda i: F.coalesce(F.get("windows", i)["low"], F.lit(MOST))).alias("low"),
+        F.transform(places, lambda i: F.coalesce(F.get("windows", i)["high"], F.lit(-MOST))).alias("high"))
+    every = trees.drop("size", "labels").crossJoin(_dealt(windows, ["size"], ANCHORS, "anchor_", *anchor).drop("size"))
+    others = _best(every.mapInPandas(_searched(negatives, False), FOUND), ["anchor_row", "part"], negatives)
     told = anchors.select("row", F.col("vec_id").alias("anchor_id")).join(wanted, "row")
     positive = F.element_at("windows", F.col("part") + 1)
     known = [F.nullif(c, F.lit(LAST_ID)).alias(n) for c, n in ((F.col("anchor_id"), "anchor_id"), (positive["positive_id"], "positive_id"))]

@@ -66,3 +66,20 @@ def test_products_beyond_64_bits_keep_their_order():
     window = Window(-(2**63) + 1, 2**63 - 1, 3, True)
     tree.search(np.array([2**30, 1]), -1, 0, [window])
     assert [i for _, i, _ in window.best] == [0, 2, 1]
+
+
+def test_queries_read_a_tree_together():
+    rng = np.random.default_rng(2)
+    vectors, labels, ids = rng.integers(-100, 100, (2000, 32)), rng.integers(0, 3, 2000), np.arange(2000)
+    low, high = np.tile([0, 9, 20_000], (300, 1)), np.tile([90_000, 8, 50_000], (300, 1))  # the second window is empty
+    tree = CoverTree(vectors, ids, ids, labels)
+    read, exact = [], tree._exact
+    tree._exact = lambda at, *rest: read.append(at) or exact(at, *rest)
+    query, window, place, score = tree.search_all(vectors[:300], ids[:300], labels[:300], low, high, 4, False)
+    want = []
+    for q in range(300):
+        scores = vectors @ vectors[q]
+        order = [i for i in np.lexsort((ids, -scores)) if labels[i] != labels[q]]
+        want += [(q, w, i, scores[i]) for w in range(3) for i in [i for i in order if low[q, w] <= scores[i] <= high[q, w]][:4]]
+    assert sorted(zip(query, window, tree.ids[place], score)) == sorted(want)
+    assert len(read) < 2 * tree.leaf.sum()  # not once for each query and leaf, which would be 300 times as often

@@ -39,6 +39,17 @@ def test_words_met_again_are_not_encoded_again(monkeypatch):
     assert len(text_encoder.known) + len(text_encoder.before) < 250
 
 
+def test_letters_are_encoded_once_whatever_signs_follow(monkeypatch):
+    text_encoder = tokens.TextEncoder(default_tokenizer())
+    encoded, encode = [], text_encoder._encode
+    monkeypatch.setattr(text_encoder, "_encode", lambda text: encoded.append(text) or encode(text))
+    texts = ["größe größe. größe!!! größe,### plain words", None, "größe?.. (größe) größe's größe_x größe... \n", ""]
+    for text, ids in zip(texts, text_encoder.encode(texts, None), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole_ids(text)
+    assert [word for text in encoded for word in text.split()].count("größe") == 1
+    assert not any(tokens.MARK in text for text in encoded if "plain" in text)  # words of letters need none between them
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 5000])
 def test_wavelet_matrix_answers_like_the_plain_ids(size):
     ids = np.random.default_rng(size).integers(0, 37, size)
